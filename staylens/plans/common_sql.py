@@ -10,7 +10,7 @@ expressions have no look-ahead, and casts round rather than truncate.
 # Decoded weather messages: hotel_id, wthr_date, avg_temp, is_valid, reason.
 WEATHER_DECODED_CTE = r"""
 weather_text AS (
-  SELECT partition, "offset", timestamp, CAST(value AS VARCHAR) AS text
+  SELECT partition, "offset", timestamp, decode(value) AS text
   FROM weather_messages
 ),
 weather_cut AS (
@@ -94,7 +94,7 @@ bookings_marked AS (
 # Decoded hotel messages with the corrected address rule.
 HOTEL_DECODED_CTE = r"""
 hotel_text AS (
-  SELECT partition, "offset", timestamp, CAST(value AS VARCHAR) AS text FROM hotel_messages
+  SELECT partition, "offset", timestamp, decode(value) AS text FROM hotel_messages
 ),
 hotel_framed AS (
   SELECT *,
