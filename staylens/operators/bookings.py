@@ -47,10 +47,10 @@ def child_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
-def typed_bookings(bookings: DataFrame) -> DataFrame:
-    """Project bookings to typed columns; unreadable values become NULL."""
+def typed_columns() -> list[Column]:
+    """Typed projections of the raw booking columns (``year`` excluded)."""
     pkg = strip_ws("is_package")
-    return bookings.select(
+    return [
         parse_long(F.col("id"), trim=True).alias("booking_id"),
         parse_long(F.col("hotel_id"), trim=True).alias("hotel_id"),
         strict_timestamp("date_time").alias("booked_at"),
@@ -60,8 +60,12 @@ def typed_bookings(bookings: DataFrame) -> DataFrame:
         parse_integer("srch_children_cnt").alias("children"),
         parse_integer("srch_rm_cnt").alias("rooms"),
         F.when(pkg == "1", F.lit(True)).when(pkg == "0", F.lit(False)).alias("is_package"),
-        F.col("year"),
-    )
+    ]
+
+
+def typed_bookings(bookings: DataFrame) -> DataFrame:
+    """Project bookings to typed columns; unreadable values become NULL."""
+    return bookings.select(*typed_columns(), F.col("year"))
 
 
 # Quality rules, in the order they are reported.

@@ -69,18 +69,31 @@ def read_bookings(spark: SparkSession, path: str, sep: str = ";", fmt: str | Non
     return df.select(*cols, *extra)
 
 
-def read_bookings_stream(spark: SparkSession, path: str, sep: str = ";", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read booking CSV files as they arrive, with the explicit all-string schema.
+BOOKING_STREAM_SCHEMA = T.StructType(BOOKING_CSV_SCHEMA.fields + [T.StructField("year", T.IntegerType(), True)])
 
-    A streaming file source cannot infer a schema, so the header must match
-    :data:`BOOKING_COLUMNS`; ``year`` comes from ``year=`` folder names.
+
+def read_bookings_stream(
+    spark: SparkSession,
+    path: str,
+    sep: str = ";",
+    fmt: str = "csv",
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read booking files as they arrive in ``path``, with the explicit all-string schema.
+
+    A streaming file source cannot infer a schema, so CSV files must carry
+    the header of :data:`BOOKING_COLUMNS`; ``year`` comes from ``year=``
+    folder names (CSV) or from the files themselves (Parquet).
     """
-    reader = spark.readStream.schema(
-        T.StructType(BOOKING_CSV_SCHEMA.fields + [T.StructField("year", T.IntegerType(), True)])
-    ).option("header", True).option("sep", sep)
+    reader = spark.readStream.schema(BOOKING_STREAM_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    return reader.option("header", True).option("sep", sep).csv(path)
 
 
 def bookings_for_year(bookings: DataFrame, year: int = 2016) -> DataFrame:
