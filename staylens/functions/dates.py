@@ -26,15 +26,20 @@ def _col(c: Column | str) -> Column:
 
 
 def lenient_date(c: Column | str) -> Column:
-    """Read a date with the lenient roll-over rule; NULL when unreadable."""
+    """Read a date with the lenient roll-over rule; NULL when unreadable.
+
+    One regular-expression match cuts the date prefix; a split on ``-``
+    then yields the three fields.
+    """
     s = _col(c)
-    matched = s.rlike(LENIENT_DATE_PATTERN)
-    y = F.regexp_extract(s, LENIENT_DATE_PATTERN, 1).cast("int")
-    m = F.regexp_extract(s, LENIENT_DATE_PATTERN, 2).cast("int")
-    d = F.regexp_extract(s, LENIENT_DATE_PATTERN, 3).cast("int")
+    prefix = F.regexp_extract(s, LENIENT_DATE_PATTERN, 0)
+    parts = F.split(F.ltrim(prefix, F.lit(" \t")), "-")
+    y = F.get(parts, 0).cast("int")
+    m = F.get(parts, 1).cast("int")
+    d = F.get(parts, 2).cast("int")
     first_of_year = F.make_date(y, F.lit(1), F.lit(1))
     rolled = F.date_add(F.add_months(first_of_year, m - 1), d - 1)
-    return F.when(matched & (y >= 1), rolled)
+    return F.when((prefix != "") & (y >= 1), rolled)
 
 
 def strict_date(c: Column | str) -> Column:

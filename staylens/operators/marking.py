@@ -70,10 +70,16 @@ def warm_partials(
     above: float = 0.0,
     extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Partial counts of the bookings kept by the warm filter."""
+    """Partial counts of the bookings kept by the warm filter.
+
+    An inner join against the warm days (unique per hotel-day) keeps exactly
+    the matching partial counts.  Unlike a semi join, Catalyst does not push
+    it below the aggregate, so booking rows are always reduced before they
+    are shuffled.
+    """
     partials = checkin_partials(bookings, extra_keys)
     warm = warm_days(weather, above).select(
         F.col("hotel_id").alias("w_hotel_id"), F.col("wthr_date").alias("w_date")
     )
     cond = (F.col("hotel_key") == F.col("w_hotel_id")) & (F.col("srch_ci") == F.col("w_date"))
-    return partials.join(warm, cond, "left_semi")
+    return partials.join(warm, cond, "inner").drop("w_hotel_id", "w_date")
