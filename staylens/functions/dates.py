@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading blanks, then year-month-day of 1-4 digits each; the day must not be
-# followed by a further digit.
-LENIENT_DATE_PATTERN = r"^[ \t]*([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4})(?![0-9])"
+# Leading blanks, then year-month-day of 1-4 digits each; the year must not be
+# all zeros and the day must not be followed by a further digit.
+LENIENT_DATE_PATTERN = r"^[ \t]*(?!0+-)([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4})(?![0-9])"
 
 STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 STRICT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -28,18 +28,20 @@ def _col(c: Column | str) -> Column:
 def lenient_date(c: Column | str) -> Column:
     """Read a date with the lenient roll-over rule; NULL when unreadable.
 
-    One regular-expression match cuts the date prefix; a split on ``-``
-    then yields the three fields.
+    One regular-expression match cuts the date prefix and a split on ``-``
+    yields the three fields.  The fields are bound once through a one-element
+    ``transform``: a filter on a derived column (``nights``, the stay class)
+    is pushed below the projection with the expression inlined, and filters
+    get no common-subexpression elimination, so without the binding the
+    regular expression would run once per field reference.
     """
-    s = _col(c)
-    prefix = F.regexp_extract(s, LENIENT_DATE_PATTERN, 0)
-    parts = F.split(F.ltrim(prefix, F.lit(" \t")), "-")
-    y = F.get(parts, 0).cast("int")
-    m = F.get(parts, 1).cast("int")
-    d = F.get(parts, 2).cast("int")
-    first_of_year = F.make_date(y, F.lit(1), F.lit(1))
-    rolled = F.date_add(F.add_months(first_of_year, m - 1), d - 1)
-    return F.when((prefix != "") & (y >= 1), rolled)
+    parts = F.split(F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 0), "-")
+
+    def roll(p: Column) -> Column:
+        y, m, d = (F.get(p, i).try_cast("int") for i in range(3))
+        return F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
+
+    return F.get(F.transform(F.array(parts), roll), 0)
 
 
 def strict_date(c: Column | str) -> Column:
