@@ -201,3 +201,15 @@ SELECT hotel_id, count(*) AS days, CAST(sum(checkins) AS BIGINT) AS checkins,
        CASE WHEN var_pop(avg_temp) > 0 AND var_pop(checkins) > 0 THEN corr(avg_temp, checkins) END AS corr
 FROM d GROUP BY hotel_id HAVING count(*) >= 3
 """
+
+PEAK_CONCURRENT_STAYS_SQL = """
+SELECT hotel_key, peak, min(night) AS peak_night, nights
+FROM (
+  SELECT hotel_key, night, bookings,
+         max(bookings) OVER (PARTITION BY hotel_key) AS peak,
+         count(*) OVER (PARTITION BY hotel_key) AS nights
+  FROM (""" + HOTEL_NIGHTLY_OCCUPANCY_SQL + """) occupancy
+) per_night
+WHERE bookings = peak
+GROUP BY hotel_key, peak, nights
+"""
