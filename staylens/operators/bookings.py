@@ -80,8 +80,8 @@ QUALITY_RULES = [
 ]
 
 
-def with_quality_reasons(bookings: DataFrame) -> DataFrame:
-    """Add ``reasons``: every quality rule the row breaks (empty when clean)."""
+def quality_checks() -> dict[str, Column]:
+    """Each quality rule as a never-NULL boolean column (true = rule broken)."""
     ci = strict_date("srch_ci")
     co = strict_date("srch_co")
     nights = F.datediff(co, ci)
@@ -95,15 +95,43 @@ def with_quality_reasons(bookings: DataFrame) -> DataFrame:
         "bad_children": children.isNull() | (children < 0),
         "year_mismatch": ci.isNotNull() & (F.year(ci) != F.col("year")),
     }
-    flags = [F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in QUALITY_RULES]
-    return bookings.withColumn("reasons", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    return {r: F.coalesce(checks[r], F.lit(False)) for r in QUALITY_RULES}
+
+
+def breaks_any_rule() -> Column:
+    """True when the row breaks at least one quality rule."""
+    checks = list(quality_checks().values())
+    out = checks[0]
+    for c in checks[1:]:
+        out = out | c
+    return out
+
+
+def quality_reasons() -> Column:
+    """Every quality rule the row breaks, in rule order (empty when clean).
+
+    Built by concatenating one-element arrays, so it stays inside generated
+    code (no lambda).
+    """
+    none = F.array().cast("array<string>")
+    parts = [F.when(c, F.array(F.lit(r))).otherwise(none) for r, c in quality_checks().items()]
+    return F.concat(*parts)
+
+
+def with_quality_reasons(bookings: DataFrame) -> DataFrame:
+    """Add ``reasons``: every quality rule the row breaks (empty when clean)."""
+    return bookings.withColumn("reasons", quality_reasons())
 
 
 def split_quarantine(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split bookings into (clean rows, rejected rows with ``reasons``)."""
-    tagged = with_quality_reasons(bookings)
-    clean = tagged.where(F.size("reasons") == 0).drop("reasons")
-    rejected = tagged.where(F.size("reasons") > 0)
+    """Split bookings into (clean rows, rejected rows with ``reasons``).
+
+    Both sides filter on the rule checks themselves; the reasons array is
+    built only for rejected rows.
+    """
+    bad = breaks_any_rule()
+    clean = bookings.where(~bad)
+    rejected = bookings.where(bad).withColumn("reasons", quality_reasons())
     return clean, rejected
 
 
