@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import lenient_date, strict_date, strict_timestamp
@@ -17,9 +17,9 @@ from staylens.operators.bookings import (
     with_stay,
 )
 from staylens.operators.marking import join_weather
+from staylens.operators.ordering import with_global_index
 from staylens.operators.weather import dated_readings, is_warm, weather_table
 from staylens.plans import inputs
-from staylens.session import checkpoint_dir
 from staylens.sources.bookings import BOOKING_COLUMNS, bookings_for_year
 
 
@@ -100,31 +100,19 @@ def partition_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def bookings_by_hotel_order(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """A year's bookings ranked by hotel id compared as text (NULLs first).
 
-    A global sort range-partitions the rows; each row gets its index inside
-    its sorted partition, and a position offset per partition comes from the
-    partition sizes (one row per partition, so that side is bounded by the
-    partition count).  The sorted rows are checkpointed so both passes see
-    the same partitions.
+    Rows of one hotel may take any order among their positions; the sort
+    still breaks ties by booking id and check-in text so the range
+    partitioner can split a hotel holding a large share of all rows across
+    several sorted partitions.
     """
     b = bookings_for_year(inputs.bookings(spark, data_dir), year).select("id", "hotel_id", "srch_ci")
-    return with_position(spark, b, F.col("hotel_id").asc_nulls_first())
+    return with_position(spark, b, F.col("hotel_id").asc_nulls_first(), F.col("id"), F.col("srch_ci"))
 
 
 def with_position(spark: SparkSession, df: DataFrame, *order) -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``position`` column first."""
-    checkpoint_dir(spark)
-    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    ordered = (
-        df.orderBy(*order)
-        .select(F.spark_partition_id().alias("_pid"), local.alias("_local"), *df.columns)
-        .checkpoint(eager=True)
-    )
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    return ordered.join(F.broadcast(offsets), "_pid").select(
-        (F.col("_start") + F.col("_local") + 1).alias("position"), *df.columns
-    )
+    indexed = with_global_index(spark, df, list(order), name="_index")
+    return indexed.select((F.col("_index") + 1).alias("position"), *df.columns)
 
 
 def stay_nights_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
