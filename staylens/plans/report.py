@@ -17,6 +17,10 @@ from staylens.plans import inputs
 from staylens.sources.bookings import bookings_for_year
 
 
+# Column names of the five stay classes, in class order 0-4.
+STAY_CLASS_NAMES = ["erroneous", "short", "standard", "extended", "long"]
+
+
 def newest_message_time(messages: DataFrame):
     """Scalar column: the newest message timestamp as UTC text.
 
@@ -186,6 +190,32 @@ def children_share_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("stay_type", "bookings", "with_children", (F.col("with_children") / F.col("bookings")).alias("share"))
 
 
+def channel_stay_mix(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Stay-class mix of warm-filtered bookings per selling channel, device and package flag.
+
+    The channel, ``is_mobile`` and ``is_package`` codes are trimmed and kept
+    as text (NULL stays NULL).  Bookings are reduced to partial counts per
+    (hotel, check-in, channel, device, package) before they meet the warm
+    days, so the join and the final aggregate move counts, not booking rows.
+    """
+    b = bookings_for_year(inputs.bookings(spark, data_dir), year)
+    keys = ("channel", "is_mobile", "is_package")
+    b = b.withColumns({k: F.trim(F.col(k)) for k in keys})
+    partials = warm_partials(b, weather_table(inputs.weather_messages(spark, data_dir)), extra_keys=keys)
+    out = partials.groupBy(*keys).agg(
+        F.sum("n_all").cast("bigint").alias("bookings"),
+        F.sum("n_children").cast("bigint").alias("with_children"),
+        *[F.sum(f"n{k}").cast("bigint").alias(name) for k, name in enumerate(STAY_CLASS_NAMES)],
+    )
+    return out.select(
+        *keys,
+        "bookings",
+        "with_children",
+        *STAY_CLASS_NAMES,
+        (F.col("long") / F.col("bookings")).alias("long_share"),
+    )
+
+
 def warm_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -132,3 +132,17 @@ MARKED_BOOKINGS_PREVIEW_SQL = _WARM_MARKED + """
 SELECT id, srch_ci, srch_co, CAST(stay_type AS VARCHAR) AS stay_type
 FROM warm_marked ORDER BY hotel_key, id NULLS LAST, srch_ci NULLS LAST, srch_co NULLS LAST LIMIT 20
 """
+
+CHANNEL_STAY_MIX_SQL = _WARM_MARKED + """
+SELECT trim(channel) AS channel, trim(is_mobile) AS is_mobile, trim(is_package) AS is_package,
+       count(*) AS bookings,
+       count(*) FILTER (WHERE has_children) AS with_children,
+       count(*) FILTER (WHERE stay_type = 0) AS erroneous,
+       count(*) FILTER (WHERE stay_type = 1) AS short,
+       count(*) FILTER (WHERE stay_type = 2) AS standard,
+       count(*) FILTER (WHERE stay_type = 3) AS extended,
+       count(*) FILTER (WHERE stay_type = 4) AS long,
+       count(*) FILTER (WHERE stay_type = 4) / count(*) AS long_share
+FROM warm_marked
+GROUP BY 1, 2, 3
+"""

@@ -20,6 +20,7 @@ CASES = [
     (report.children_share_by_class, report_sql.CHILDREN_SHARE_BY_CLASS_SQL),
     (report.top_hotels_by_warm_bookings, report_sql.TOP_HOTELS_BY_WARM_BOOKINGS_SQL),
     (report.warm_threshold_sweep, report_sql.WARM_THRESHOLD_SWEEP_SQL),
+    (report.channel_stay_mix, report_sql.CHANNEL_STAY_MIX_SQL),
 ]
 
 
