@@ -216,6 +216,27 @@ def channel_stay_mix(spark: SparkSession, data_dir: str, year: int = 2016) -> Da
     )
 
 
+def destination_warm_share(spark: SparkSession, data_dir: str, year: int = 2016, above: float = 0.0) -> DataFrame:
+    """Per search destination, how many bookings had a warm check-in day at the booked hotel.
+
+    Every booking of the year counts; one without a readable hotel id or
+    without a reading for its check-in text is not warm.  The destination
+    code is trimmed text.  Bookings are first reduced to counts per (hotel,
+    check-in, destination), which then meet the weather table in one left
+    equi-join (the table is unique per hotel-day, so nothing multiplies).
+    """
+    b = bookings_for_year(inputs.bookings(spark, data_dir), year).select(
+        hotel_key().alias("hotel_key"), "srch_ci", F.trim(F.col("srch_destination_id")).alias("destination")
+    )
+    partials = b.groupBy("hotel_key", "srch_ci", "destination").agg(F.count(F.lit(1)).alias("n"))
+    joined = join_weather(partials, weather_table(inputs.weather_messages(spark, data_dir)), "left")
+    out = joined.groupBy("destination").agg(
+        F.sum("n").cast("bigint").alias("bookings"),
+        F.coalesce(F.sum(F.when(is_warm(F.col("avg_temp"), above), F.col("n"))), F.lit(0)).cast("bigint").alias("warm_bookings"),
+    )
+    return out.select("destination", "bookings", "warm_bookings", (F.col("warm_bookings") / F.col("bookings")).alias("warm_share"))
+
+
 def warm_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -146,3 +146,14 @@ SELECT trim(channel) AS channel, trim(is_mobile) AS is_mobile, trim(is_package)
 FROM warm_marked
 GROUP BY 1, 2, 3
 """
+
+DESTINATION_WARM_SHARE_SQL = with_ctes(WEATHER_TABLE_CTE, BOOKINGS_MARKED_CTE) + """
+SELECT trim(b.srch_destination_id) AS destination,
+       count(*) AS bookings,
+       count(*) FILTER (WHERE w.avg_temp > 0 AND NOT isnan(w.avg_temp)) AS warm_bookings,
+       count(*) FILTER (WHERE w.avg_temp > 0 AND NOT isnan(w.avg_temp)) / count(*) AS warm_share
+FROM bookings_marked b
+LEFT JOIN weather_table w ON b.hotel_key = w.hotel_id AND b.srch_ci = w.wthr_date
+WHERE b.year = 2016
+GROUP BY 1
+"""
