@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import lenient_date, strict_date, strict_timestamp
-from staylens.functions.numbers import parse_integer
+from staylens.functions.numbers import parse_integer, parse_long
 from staylens.functions.stay import child_count, stay_type
 from staylens.operators.bookings import (
     classify_stays,
@@ -115,6 +115,29 @@ def with_position(spark: SparkSession, df: DataFrame, *order) -> DataFrame:
     return indexed.select((F.col("_index") + 1).alias("position"), *df.columns)
 
 
+def repeat_guest_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel: guests who booked it, and those who came back in another year.
+
+    A guest is a readable ``user_id`` (trimmed 64-bit integer); the year is
+    the booking's year partition.  Rows are first reduced to one row per
+    (hotel, guest) carrying the first and last year, a hash aggregate with
+    map-side partial aggregation, so a guest or hotel holding many rows
+    costs one entry per task before the shuffle.
+    """
+    b = inputs.bookings(spark, data_dir).select(
+        hotel_key().alias("hotel_key"), parse_long(F.col("user_id"), trim=True).alias("guest"), "year"
+    ).where(F.col("hotel_key").isNotNull() & F.col("guest").isNotNull())
+    per_guest = b.groupBy("hotel_key", "guest").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    out = per_guest.groupBy("hotel_key").agg(
+        F.count(F.lit(1)).alias("guests"),
+        F.count_if(F.col("last_year") > F.col("first_year")).alias("repeat_guests"),
+        F.sum(F.when(F.col("last_year") > F.col("first_year"), F.col("n")).otherwise(0)).cast("bigint").alias("repeat_bookings"),
+    )
+    return out.select("hotel_key", "guests", "repeat_guests", "repeat_bookings", (F.col("repeat_guests") / F.col("guests")).alias("repeat_share"))
+
+
 def stay_nights_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking rows per night count (NULL as its own row) with the class of each length."""
     b = with_stay(inputs.bookings(spark, data_dir))

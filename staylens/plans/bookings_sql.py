@@ -213,3 +213,24 @@ FROM (
 WHERE bookings = peak
 GROUP BY hotel_key, peak, nights
 """
+
+REPEAT_GUEST_HOTELS_SQL = r"""
+WITH keyed AS (
+  SELECT CASE WHEN regexp_full_match(regexp_replace(hotel_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+              THEN TRY_CAST(regexp_replace(hotel_id, '^\s+|\s+$', '', 'g') AS BIGINT) END AS hotel_key,
+         CASE WHEN regexp_full_match(regexp_replace(user_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+              THEN TRY_CAST(regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS BIGINT) END AS guest,
+         year
+  FROM bookings
+),
+per_guest AS (
+  SELECT hotel_key, guest, count(*) AS n, count(DISTINCT year) AS years
+  FROM keyed WHERE hotel_key IS NOT NULL AND guest IS NOT NULL
+  GROUP BY hotel_key, guest
+)
+SELECT hotel_key, count(*) AS guests,
+       count(*) FILTER (WHERE years > 1) AS repeat_guests,
+       coalesce(sum(n) FILTER (WHERE years > 1), 0)::BIGINT AS repeat_bookings,
+       count(*) FILTER (WHERE years > 1) / count(*) AS repeat_share
+FROM per_guest GROUP BY hotel_key
+"""

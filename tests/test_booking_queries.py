@@ -22,6 +22,7 @@ CASES = [
     (bookings.monthly_stay_pivot, bookings_sql.MONTHLY_STAY_PIVOT_SQL),
     (bookings.hotel_nightly_occupancy, bookings_sql.HOTEL_NIGHTLY_OCCUPANCY_SQL),
     (bookings.peak_concurrent_stays, bookings_sql.PEAK_CONCURRENT_STAYS_SQL),
+    (bookings.repeat_guest_hotels, bookings_sql.REPEAT_GUEST_HOTELS_SQL),
     (bookings.booking_lead_time_stats, bookings_sql.BOOKING_LEAD_TIME_STATS_SQL),
     (bookings.booking_weather_enrichment, bookings_sql.BOOKING_WEATHER_ENRICHMENT_SQL),
     (bookings.cold_checkin_share, bookings_sql.COLD_CHECKIN_SHARE_SQL),
