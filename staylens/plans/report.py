@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import lenient_date
 from staylens.functions.stay import has_children
 from staylens.functions.text import utc_text
 from staylens.operators.bookings import classify_stays, hotel_key
@@ -81,6 +82,21 @@ def hotel_stay_report_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("year", "hotel_id", *COUNT_COLUMNS)
 
 
+def hotel_stay_report_weekly(spark: SparkSession, data_dir: str, year: int = 2016, above: float = 0.0) -> DataFrame:
+    """The stay report per hotel and ISO week of check-in (weeks start on Monday).
+
+    The week comes from the lenient check-in date; the warm filter still
+    matches the check-in text exactly.  Partial counts are kept per (hotel,
+    check-in text, week), which is no coarser than the flagship's, so the
+    plan is the flagship's with one more grouping column.
+    """
+    b = inputs.bookings(spark, data_dir).withColumn(
+        "week_start", F.date_trunc("week", lenient_date("srch_ci")).cast("date")
+    )
+    report = stay_report(b, inputs.weather_messages(spark, data_dir), False, year, above, group=("hotel_id", "week_start"))
+    return report.select("hotel_id", "week_start", *COUNT_COLUMNS)
+
+
 def report_literal_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel by hotel, how the as-written report differs from the corrected one."""
     b = inputs.bookings(spark, data_dir)

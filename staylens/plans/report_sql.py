@@ -157,3 +157,16 @@ LEFT JOIN weather_table w ON b.hotel_key = w.hotel_id AND b.srch_ci = w.wthr_dat
 WHERE b.year = 2016
 GROUP BY 1
 """
+
+HOTEL_STAY_REPORT_WEEKLY_SQL = _WARM_MARKED + """
+SELECT hotel_key AS hotel_id,
+       CAST(date_trunc('week', check_in) AS DATE) AS week_start,
+       count(*) AS all_cnt,
+       count(*) FILTER (WHERE has_children) AS cnt_chld_ext,
+       count(*) FILTER (WHERE stay_type = 0) AS cnt_err,
+       count(*) FILTER (WHERE stay_type = 1) AS cnt_shrt,
+       count(*) FILTER (WHERE stay_type = 2) AS cnt_stnd,
+       count(*) FILTER (WHERE stay_type = 3) AS cnt_stnd_ext,
+       count(*) FILTER (WHERE stay_type = 4) AS cnt_long_ext
+FROM warm_marked GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ CASES = [
     (report.hotel_stay_report, report_sql.HOTEL_STAY_REPORT_SQL),
     (report.hotel_stay_report_literal, report_sql.HOTEL_STAY_REPORT_LITERAL_SQL),
     (report.hotel_stay_report_by_year, report_sql.HOTEL_STAY_REPORT_BY_YEAR_SQL),
+    (report.hotel_stay_report_weekly, report_sql.HOTEL_STAY_REPORT_WEEKLY_SQL),
     (report.warm_marked_bookings, report_sql.WARM_MARKED_BOOKINGS_SQL),
     (report.warm_booked_hotels, report_sql.WARM_BOOKED_HOTELS_SQL),
     (report.stay_class_join, report_sql.STAY_CLASS_JOIN_SQL),
