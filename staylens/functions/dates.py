@@ -45,9 +45,14 @@ def lenient_date(c: Column | str) -> Column:
 
 
 def strict_date(c: Column | str) -> Column:
-    """Read a real calendar date written exactly as ``yyyy-MM-dd``."""
+    """Read a real calendar date written exactly as ``yyyy-MM-dd``.
+
+    The pattern fixes the shape, so a plain cast to DATE (NULL for an
+    impossible day such as ``2015-02-29``) reads it; a cast is much cheaper
+    than a formatter-based parse.
+    """
     s = _col(c)
-    return F.when(s.rlike(STRICT_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(STRICT_DATE_PATTERN), s.try_cast("date"))
 
 
 def strict_timestamp(c: Column | str) -> Column:

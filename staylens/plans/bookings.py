@@ -278,14 +278,19 @@ def asof_checkin_weather(spark: SparkSession, data_dir: str, max_gap_days: int =
         offers,
         (F.col("hotel_key") == F.col("o_hotel")) & (F.col("check_in") == F.col("serve_day")),
     )
+    # A reading day serves a check-in at one gap only, so the gap is unique
+    # per (hotel, check-in) and ``min_by`` picks one reading.  Fixed-width
+    # buffers keep this a hash aggregate with map-side partial aggregation.
     best = cand.groupBy("hotel_key", "check_in").agg(
-        F.min(F.struct("gap", "reading_date", "avg_temp")).alias("b")
+        F.min("gap").cast("int").alias("gap_days"),
+        F.min_by("reading_date", "gap").alias("reading_date"),
+        F.min_by("avg_temp", "gap").alias("avg_temp"),
     ).select(
         F.col("hotel_key").alias("m_hotel"),
         F.col("check_in").alias("m_day"),
-        F.col("b.reading_date").alias("reading_date"),
-        F.col("b.avg_temp").alias("avg_temp"),
-        F.col("b.gap").cast("int").alias("gap_days"),
+        "reading_date",
+        "avg_temp",
+        "gap_days",
     )
     out = b.join(
         best, (F.col("hotel_key") == F.col("m_hotel")) & (F.col("check_in") == F.col("m_day")), "left"
