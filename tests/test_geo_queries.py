@@ -151,3 +151,26 @@ def test_location_clusters_assign_nearest_centre(spark, sf01, hotels):
         assert r["distance_km"] == pytest.approx(d, abs=1e-6)
         nearest = min(_haversine(h["latitude"], h["longitude"], c[1], c[2]) for c in centres)
         assert d <= nearest + 1e-6
+
+
+def test_hotels_listed_at_one_spot_form_one_group(spark):
+    from pyspark.sql import functions as F
+
+    from staylens.operators.spatial import connected_components, pairs_within, star_edges
+
+    # Made-up points: 300 listings at one coordinate, a chain of near points
+    # leading away from it, and isolated points.
+    rows = [(i, 10.0, 20.0) for i in range(300)]
+    rows += [(1000 + k, 10.0 + 0.0006 * (k + 1), 20.0) for k in range(5)]
+    rows += [(2000 + k, -30.0 + k, 100.0) for k in range(5)]
+    pts = spark.createDataFrame(rows, "id long, latitude double, longitude double")
+    same = star_edges(pts, "id", ["latitude", "longitude"])
+    spots = pts.groupBy("latitude", "longitude").agg(F.min("id").alias("id"))
+    near = pairs_within(spots, 0.1).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
+    assert same.count() <= 300 and near.count() < 50
+    comps = {r["id"]: r["component"] for r in connected_components(same.unionByName(near)).collect()}
+    assert {comps[i] for i in range(300)} | {comps[1000 + k] for k in range(5)} == {0}
+    assert all(2000 + k not in comps for k in range(5))
+    # Each chain step is within 0.1 km, but the chain's end is not, so it
+    # joins the group only through the chain.
+    assert _haversine(10.0, 20.0, 10.0006, 20.0) < 0.1 < _haversine(10.0, 20.0, 10.003, 20.0)
