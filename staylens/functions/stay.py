@@ -42,9 +42,10 @@ def child_count(c: Column | str) -> Column:
     Surrounding white space is ignored and a fraction is truncated
     (``'1.0'`` is 1, ``'0.5'`` is 0); anything else is NULL.
     """
-    s = strip_ws(c)
-    whole = F.regexp_extract(s, CHILD_COUNT_PATTERN, 1)
-    return F.when(s.rlike(CHILD_COUNT_PATTERN), whole.try_cast("int"))
+    # The whole-number group needs a digit, so it is empty exactly when the
+    # text does not match: one regular-expression pass decides both.
+    whole = F.regexp_extract(strip_ws(c), CHILD_COUNT_PATTERN, 1)
+    return F.when(whole != "", whole.try_cast("int"))
 
 
 def has_children(c: Column | str) -> Column:
