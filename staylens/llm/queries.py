@@ -5,10 +5,13 @@ Each function takes ``(spark, data_dir)`` and returns one result over whole tabl
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import html_text, license_scan, quality, url_filter
+from staylens.llm import html_text, license_scan, quality, token_files, url_filter, warc
+from staylens.session import work_dir
 from staylens.sources.tables import read_table
 
 #: Sites that are blocked, and the parts of them that are allowed all the same.
@@ -35,3 +38,18 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives in the shared folder, as read back from them."""
+    folder = work_dir(spark, "archives")
+    files = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, files)
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end: int = 1) -> DataFrame:
+    """Every document's token ids written to binary files in the shared folder, as read back from them."""
+    folder = work_dir(spark, "tokens")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer, end)
+    return token_files.read_tokens(spark, folder, files)
