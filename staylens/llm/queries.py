@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import html_text, license_scan, quality, token_files, url_filter, warc
+from staylens.llm import html_text, license_scan, quality, repeats, token_files, url_filter, warc
 from staylens.session import work_dir
 from staylens.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | No
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files = token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer, end)
     return token_files.read_tokens(spark, folder, files)
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages of 100 bytes that occur earlier are removed."""
+    return repeats.repeat_report(read_table(spark, data_dir, "documents"))

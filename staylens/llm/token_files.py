@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,45 +36,74 @@ MAX_WORDS, MAX_BYTES = 500_000, 4 << 20
 NULL_KEY = -(2**63)
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first seen."""
+class _Memory(dict):
+    """Numbers strings in the order in which they are first seen, and holds the ids of each."""
+
+    def __init__(self, ids: list[int]) -> None:
+        super().__init__({b"\n": 0})  # no word has a line break
+        self.ids, self.starts = np.array(ids, np.uint32), np.array([0, len(ids)])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         return number
 
+    def numbered(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The number of each word, and the words that are new."""
+        known = len(self)
+        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return at, [*islice(self, known, None)] if len(self) > known else []
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+
+    def taken(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered words one after the other, and how many each has."""
+        lengths = self.starts[at + 1] - self.starts[at]
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())], lengths
+
+
+#: A word that ends in ASCII signs: the tokenizer never joins them to the letter or digit before.
+_SIGNS_AFTER = re.compile(rb"(.*[a-z0-9])([^a-z0-9\x80-\xff]+)", re.S)
+
 
 class WordEncoder:
-    """Encodes texts word by word with a memory of words."""
+    """Encodes texts word by word with a memory of words, and of words without the signs after them."""
 
     def __init__(self, tokenizer: Tokenizer, end: int) -> None:
         self.tokenizer, self.end = tokenizer, end
+        lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+        self.plain = bytes.lower if lower else bytes
         self.forget()
 
     def forget(self) -> None:
-        self.numbers = _Numbers({b"\n": 0})  # no word has a line break: number 0 is the end id
-        self.ids = np.array([self.end], np.uint32)
-        self.starts = np.array([0, 1])
+        self.words, self.stems = _Memory([self.end]), _Memory([])
+
+    def parts(self, word: bytes) -> tuple[bytes, bytes]:
+        if b"<" in word:  # may be a special token, which counts as it is written
+            return word, b"\n"
+        word = self.plain(word)
+        match = _SIGNS_AFTER.fullmatch(word)
+        return match.groups() if match else (word, b"\n")
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a few texts or parts of texts, and each word's number and count of ids.
 
-        The text ``b"\\n"`` stands for the end id.
+        The text ``b"\\n"`` stands for the end id, number 0.
         """
-        if len(self.numbers) > MAX_WORDS:
+        if len(self.words) > MAX_WORDS:
             self.forget()
-        known = len(self.numbers)
-        words = [w for text in texts for w in ([text] if text == b"\n" else text.split())]
-        at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        if len(self.numbers) > known:
-            new = [w.decode() for w in list(self.numbers)[known:]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            ends = np.cumsum([len(x) for x in found]) + self.starts[-1]
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-            self.starts = np.concatenate([self.starts, ends])
-        lengths = self.starts[at + 1] - self.starts[at]
-        before = np.cumsum(lengths) - lengths
-        return self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())], at, lengths
+        at, new = self.words.numbered([w for text in texts for w in ([text] if text == b"\n" else text.split())])
+        if new:
+            pairs, unseen = self.stems.numbered([part for word in new for part in self.parts(word)])
+            if unseen:
+                found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in unseen], add_special_tokens=False)]
+                self.stems.add(np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found]))
+            ids, lengths = self.stems.taken(pairs)
+            self.words.add(ids, lengths.reshape(-1, 2).sum(1))
+        ids, lengths = self.words.taken(at)
+        return ids, at, lengths
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
