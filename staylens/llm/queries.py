@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import html_text, license_scan, quality, repeats, token_files, url_filter, warc
+from staylens.llm import html_text, license_scan, quality, repeats, similar, token_files, url_filter, warc
 from staylens.session import work_dir
 from staylens.sources.tables import read_table
 
@@ -58,3 +58,8 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | No
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when passages of 100 bytes that occur earlier are removed."""
     return repeats.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and how many documents it is linked to."""
+    return similar.similar_documents(read_table(spark, data_dir, "documents"))
