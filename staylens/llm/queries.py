@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import html_text, license_scan, quality, repeats, similar, token_files, url_filter, warc
+from staylens.llm import html_text, leaks, license_scan, pieces, quality, repeats, similar, token_files, url_filter, warc
 from staylens.session import work_dir
 from staylens.sources.tables import read_table
 
@@ -63,3 +63,15 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and how many documents it is linked to."""
     return similar.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return leaks.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, checked by decoding them."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.with_pieces(documents, model).withColumn("n_ids", F.size("ids"))
