@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading blanks, then year-month-day of 1-4 digits each; the year must not be
-# all zeros and the day must not be followed by a further digit.
-LENIENT_DATE_PATTERN = r"^[ \t]*(?!0+-)([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4})(?![0-9])"
+# Leading blanks, then year-month-day of 1-4 digits each; the day must not be
+# followed by a further digit.
+LENIENT_DATE_PATTERN = r"^[ \t]*([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4})(?![0-9])"
 
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-STRICT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# ``\z`` is the very end; ``$`` would also match before a last line break.
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+STRICT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\r\n\f\u000b"
 
 # A signed decimal integer, leading zeros allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number as written in the feeds: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Not-a-number as the feeds spell it.
-NAN_PATTERN = r"^[+-]?NaN$"
+NAN_PATTERN = r"^[+-]?NaN\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,6 +50,12 @@ def parse_integer(c: Column | str, trim: bool = True) -> Column:
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("int"))
 
 
+def parse_whole(c: Column | str) -> Column:
+    """Read a signed integer of up to 38 digits into DECIMAL, white space around allowed."""
+    s = strip_ws(c)
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("decimal(38,0)"))
+
+
 def parse_number(c: Column | str) -> Column:
     """Read a decimal number or ``NaN`` into DOUBLE, white space around allowed."""
     s = strip_ws(c)

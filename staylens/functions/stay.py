@@ -33,7 +33,14 @@ def stay_type(nights: Column) -> Column:
 
 
 # Optional sign and digits, optionally followed by '.' and digits.
-CHILD_COUNT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+CHILD_COUNT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+
+
+def _whole(c: Column | str) -> Column:
+    # The whole-number group needs a digit, so it is empty exactly when the
+    # text does not match: one regular-expression pass decides both.
+    whole = F.regexp_extract(strip_ws(c), CHILD_COUNT_PATTERN, 1)
+    return F.when(whole != "", whole)
 
 
 def child_count(c: Column | str) -> Column:
@@ -42,12 +49,9 @@ def child_count(c: Column | str) -> Column:
     Surrounding white space is ignored and a fraction is truncated
     (``'1.0'`` is 1, ``'0.5'`` is 0); anything else is NULL.
     """
-    # The whole-number group needs a digit, so it is empty exactly when the
-    # text does not match: one regular-expression pass decides both.
-    whole = F.regexp_extract(strip_ws(c), CHILD_COUNT_PATTERN, 1)
-    return F.when(whole != "", whole.try_cast("int"))
+    return _whole(c).try_cast("int")
 
 
 def has_children(c: Column | str) -> Column:
     """True when the child count reads as above zero; never NULL."""
-    return F.coalesce(child_count(c) > 0, F.lit(False))
+    return F.coalesce(_whole(c).try_cast("decimal(38,0)") > 0, F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import lenient_date, stay_nights, strict_date, strict_timestamp
-from staylens.functions.numbers import parse_integer, parse_long, strip_ws
+from staylens.functions.numbers import parse_integer, parse_long, parse_whole, strip_ws
 from staylens.functions.stay import child_count, has_children, stay_type
 
 
@@ -85,7 +85,7 @@ def quality_checks() -> dict[str, Column]:
     ci = strict_date("srch_ci")
     co = strict_date("srch_co")
     nights = F.datediff(co, ci)
-    children = parse_integer("srch_children_cnt")
+    children = parse_whole("srch_children_cnt")
     checks = {
         "null_id": F.col("id").isNull() | (strip_ws("id") == ""),
         "bad_hotel_id": hotel_key().isNull(),

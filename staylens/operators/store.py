@@ -42,6 +42,17 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     return vs[-1] if vs else None
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number after the newest committed version."""
+    return (latest_version(spark, root) or 0) + 1
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files."""
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 

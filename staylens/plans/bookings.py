@@ -248,7 +248,9 @@ def temperature_band_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     band = (
         F.when(t.isNull(), F.lit("none"))
         .when(F.isnan(t), F.lit("nan"))
-        .otherwise((F.floor(t / 5) * 5).cast("bigint").cast("string"))
+        .when(F.abs(t) < 1e15, (F.floor(t / 5) * 5).cast("string"))
+        .when(F.abs(t) == float("inf"), t.cast("string"))
+        .otherwise(F.format_string("%.0f", t - F.pmod(t, F.lit(5.0))))  # beyond what BIGINT holds exactly
     )
     return e.groupBy(band.alias("band"), "stay_type").agg(F.sum("n").cast("bigint").alias("bookings"))
 

@@ -67,10 +67,10 @@ bookings_keyed AS (
 ),
 bookings_dated AS (
   SELECT *,
-         CASE WHEN ci_f.y <> '' AND TRY_CAST(ci_f.y AS INTEGER) >= 1 THEN
+         CASE WHEN ci_f.y <> '' AND TRY_CAST(ci_f.y AS INTEGER) >= 0 THEN
            CAST(make_date(TRY_CAST(ci_f.y AS INTEGER), 1, 1) + to_months(TRY_CAST(ci_f.m AS INTEGER) - 1) AS DATE) + (TRY_CAST(ci_f.d AS INTEGER) - 1)
          END AS check_in,
-         CASE WHEN co_f.y <> '' AND TRY_CAST(co_f.y AS INTEGER) >= 1 THEN
+         CASE WHEN co_f.y <> '' AND TRY_CAST(co_f.y AS INTEGER) >= 0 THEN
            CAST(make_date(TRY_CAST(co_f.y AS INTEGER), 1, 1) + to_months(TRY_CAST(co_f.m AS INTEGER) - 1) AS DATE) + (TRY_CAST(co_f.d AS INTEGER) - 1)
          END AS check_out,
          CASE WHEN regexp_full_match(child_txt, '[+-]?[0-9]+(\.[0-9]+)?')
@@ -86,7 +86,7 @@ bookings_marked AS (
               WHEN check_out - check_in <= 14 THEN 3
               WHEN check_out - check_in <= 30 THEN 4
               ELSE 0 END AS stay_type,
-         coalesce(children > 0, false) AS has_children
+         coalesce(TRY_CAST(regexp_extract(child_txt, '^([+-]?[0-9]+)(\.[0-9]+)?$', 1) AS HUGEINT) > 0, false) AS has_children
   FROM bookings_dated
 )
 """

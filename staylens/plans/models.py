@@ -100,7 +100,7 @@ def next_day_forecasts(readings: DataFrame) -> DataFrame:
         F.lag("anom").over(w).alias("prev"),
         (F.datediff(F.col("day"), F.lag("day").over(w)) == 1).alias("consecutive"),
     ).where("consecutive")
-    phi = pairs.agg(F.sum(F.col("anom") * F.col("prev")) / F.sum(F.col("prev") * F.col("prev"))).scalar()
+    phi = pairs.agg(F.try_divide(F.sum(F.col("anom") * F.col("prev")), F.sum(F.col("prev") * F.col("prev")))).scalar()
     last = a.groupBy("hotel_id").agg(F.max(F.struct("day", "avg_temp", "anom")).alias("l")).select(
         "hotel_id",
         F.col("l.day").alias("last_day"),
