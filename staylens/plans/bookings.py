@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import lenient_date, strict_date, strict_timestamp
@@ -258,48 +258,81 @@ def temperature_band_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_checkin_weather(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
     """Each booking with the latest reading at most ``max_gap_days`` before check-in.
 
-    An as-of join without a range join: each reading is offered to the
-    ``max_gap_days + 1`` days it may serve (a bounded explode), the candidate
-    days are equi-joined on (hotel, day), and the nearest reading wins.  The
-    bookings side is first reduced to distinct (hotel, check-in) pairs.
+    An as-of join without a range join: each reading serves its own day and those
+    up to the hotel's next reading, ``max_gap_days`` later at most.  So one reading
+    at most serves a hotel-day, and one equi-join attaches it.
     """
     b = inputs.bookings(spark, data_dir).select(
         "id", hotel_key().alias("hotel_key"), strict_date("srch_ci").alias("check_in")
     )
     r = dated_readings(weather_table(inputs.weather_messages(spark, data_dir)), drop_nan=False)
-    offers = r.select(
-        F.col("hotel_id").alias("o_hotel"),
+    until_next = F.datediff(F.lead("day").over(Window.partitionBy("hotel_id").orderBy("day")), "day") - 1
+    served = r.withColumn("last_gap", F.least(F.lit(max_gap_days), until_next)).select(
+        "hotel_id",
         F.col("day").alias("reading_date"),
         "avg_temp",
-        F.explode(F.sequence(F.lit(0), F.lit(max_gap_days))).alias("gap"),
-    ).withColumn("serve_day", F.date_add("reading_date", F.col("gap")))
-    keys = b.where(F.col("hotel_key").isNotNull() & F.col("check_in").isNotNull()).select(
-        "hotel_key", "check_in"
-    ).distinct()
-    cand = keys.join(
-        offers,
-        (F.col("hotel_key") == F.col("o_hotel")) & (F.col("check_in") == F.col("serve_day")),
-    )
-    # A reading day serves a check-in at one gap only, so the gap is unique
-    # per (hotel, check-in) and ``min_by`` picks one reading.  Fixed-width
-    # buffers keep this a hash aggregate with map-side partial aggregation.
-    best = cand.groupBy("hotel_key", "check_in").agg(
-        F.min("gap").cast("int").alias("gap_days"),
-        F.min_by("reading_date", "gap").alias("reading_date"),
-        F.min_by("avg_temp", "gap").alias("avg_temp"),
-    ).select(
-        F.col("hotel_key").alias("m_hotel"),
-        F.col("check_in").alias("m_day"),
-        "reading_date",
-        "avg_temp",
-        "gap_days",
-    )
+        F.explode(F.sequence(F.lit(0), F.col("last_gap"))).alias("gap_days"),
+    ).withColumn("serve_day", F.date_add("reading_date", F.col("gap_days")))
     out = b.join(
-        best, (F.col("hotel_key") == F.col("m_hotel")) & (F.col("check_in") == F.col("m_day")), "left"
+        served, (F.col("hotel_key") == F.col("hotel_id")) & (F.col("check_in") == F.col("serve_day")), "left"
     )
     return out.select("id", "hotel_key", "check_in", "reading_date", "avg_temp", "gap_days")
 
 
+def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips: each guest's stays that overlap or follow on the same day, joined.
+
+    Stays are distinct booking rows of 1 to 30 nights with a readable guest id.
+    They are counted per guest, check-in and check-out before they are put in
+    order, so what a guest's window sorts is bounded by the calendar, not by the
+    number of bookings.  ``double_nights`` are nights that two or more stays cover.
+    """
+    stays = (
+        with_stay(inputs.bookings(spark, data_dir).distinct())
+        .where("nights BETWEEN 1 AND 30")
+        .select(parse_long("user_id", trim=True).alias("user_id"), "check_in", "check_out", hotel_key().alias("hotel"))
+        .where("user_id IS NOT NULL")
+    )
+    span = ["user_id", "check_in", "check_out"]
+    order = Window.partitionBy("user_id").orderBy("check_in", "check_out")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max("check_out").over(before)
+    spans = (
+        stays.groupBy(*span)
+        .agg(F.count(F.lit(1)).alias("stays"))
+        .withColumn("latest", latest)
+        # Up to here the nights from this check-in on are covered twice.
+        .withColumn("twice", F.when(F.col("stays") > 1, F.col("check_out")).otherwise(F.expr("if(latest IS NULL, NULL, least(check_out, latest))")))
+        .withColumn("twice_before", F.max("twice").over(before))
+        .withColumn("starts", F.when(F.col("latest").isNull() | (F.col("check_in") > F.col("latest")), F.col("check_in")))
+        .withColumn("trip_start", F.max("starts").over(order))
+        .withColumn("double", F.greatest(F.lit(0), F.datediff("twice", F.greatest("check_in", "twice_before"))))
+    )
+    trip = ["user_id", "trip_start"]
+    hotels = (
+        stays.where("hotel IS NOT NULL")
+        .distinct()
+        .join(spans.select(*span, "trip_start"), span)
+        .groupBy(*trip)
+        .agg(F.count_distinct("hotel").alias("hotels"))
+    )
+    trips = spans.groupBy(*trip).agg(
+        F.max("check_out").alias("trip_end"),
+        F.sum("stays").alias("stays"),
+        F.sum("double").cast("bigint").alias("double_nights"),
+    )
+    nights = F.datediff("trip_end", "trip_start")
+    return trips.join(hotels, trip, "left").select(
+        *trip,
+        "trip_end",
+        "stays",
+        F.coalesce("hotels", F.lit(0)).cast("bigint").alias("hotels"),
+        nights.alias("nights"),
+        stay_type(nights).alias("stay_type"),
+        "double_nights",
+    )
+
+
 def temperature_booking_correlation(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Per hotel, Pearson correlation of daily temperature and check-ins that day."""
     r = dated_readings(weather_table(inputs.weather_messages(spark, data_dir)))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the booking queries."""
 
 from staylens.plans.common_sql import BOOKINGS_MARKED_CTE, WEATHER_TABLE_CTE, with_ctes
+from staylens.sources.bookings import BOOKING_COLUMNS
 
 _STRICT_CI = r"""CASE WHEN regexp_full_match(srch_ci, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(srch_ci AS DATE) END"""
 _STRICT_CO = r"""CASE WHEN regexp_full_match(srch_co, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(srch_co AS DATE) END"""
@@ -234,3 +235,37 @@ SELECT hotel_key, count(*) AS guests,
        count(*) FILTER (WHERE years > 1) / count(*) AS repeat_share
 FROM per_guest GROUP BY hotel_key
 """
+
+# Nights are listed one by one, so overlaps need no interval arithmetic.
+GUEST_TRIPS_SQL = with_ctes(BOOKINGS_MARKED_CTE) + r"""
+, s AS (
+  SELECT row_number() OVER () AS stay, u AS user_id, check_in, check_out, hotel_key FROM (
+    SELECT DISTINCT """ + ", ".join(BOOKING_COLUMNS) + r""", year, check_in, check_out, nights, hotel_key,
+           CASE WHEN regexp_full_match(regexp_replace(user_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+                THEN TRY_CAST(regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS BIGINT) END AS u
+    FROM bookings_marked WHERE nights BETWEEN 1 AND 30)
+  WHERE u IS NOT NULL
+),
+starts AS (
+  SELECT DISTINCT user_id, check_in AS trip_start FROM s a WHERE NOT EXISTS (
+    SELECT 1 FROM s b WHERE b.user_id = a.user_id AND b.check_in < a.check_in AND b.check_out >= a.check_in)
+),
+t AS (
+  SELECT s.*, (SELECT max(trip_start) FROM starts WHERE starts.user_id = s.user_id AND trip_start <= s.check_in) AS trip_start FROM s
+),
+n AS (
+  SELECT user_id, trip_start, count(*) FILTER (WHERE c > 1) AS double_nights FROM (
+    SELECT user_id, trip_start, night, count(*) AS c
+    FROM (SELECT user_id, trip_start, unnest(range(check_in, check_out, INTERVAL 1 DAY)) AS night FROM t) GROUP BY ALL)
+  GROUP BY ALL
+),
+g AS (
+  SELECT user_id, trip_start, max(check_out) AS trip_end, count(*) AS stays, count(DISTINCT hotel_key) AS hotels,
+         CAST(max(check_out) - trip_start AS INTEGER) AS nights
+  FROM t GROUP BY user_id, trip_start
+)
+SELECT user_id, trip_start, trip_end, stays, hotels, nights,
+       CASE WHEN nights < 2 THEN 1 WHEN nights <= 7 THEN 2 WHEN nights <= 14 THEN 3 WHEN nights <= 30 THEN 4 ELSE 0 END AS stay_type,
+       double_nights
+FROM g JOIN n USING (user_id, trip_start)
+"""

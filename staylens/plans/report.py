@@ -11,9 +11,10 @@ from staylens.functions.dates import lenient_date
 from staylens.functions.stay import has_children
 from staylens.functions.text import utc_text
 from staylens.operators.bookings import classify_stays, hotel_key
+from staylens.operators.latest import position_key
 from staylens.operators.marking import join_weather, keyed_bookings, warm_marked, warm_partials
 from staylens.operators.report import COUNT_COLUMNS, aggregate_report
-from staylens.operators.weather import is_warm, weather_table
+from staylens.operators.weather import is_warm, valid_weather, weather_table
 from staylens.plans import inputs
 from staylens.sources.bookings import bookings_for_year
 
@@ -168,22 +169,59 @@ def stay_class_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bookings_without_weather(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
-    """Bookings the warm filter can never keep: no reading for their hotel-day."""
-    b = bookings_for_year(inputs.bookings(spark, data_dir), year).withColumn("hotel_key", hotel_key())
+    """Bookings the warm filter can never keep: no reading for their hotel-day.
+
+    The reason is decided once for each distinct hotel and check-in text.  Booking
+    rows then meet it on both keys, which spreads a hot hotel over its days, and
+    rows without a readable hotel id take no part in any join.
+    """
+    b = bookings_for_year(inputs.bookings(spark, data_dir), year).select(
+        "id", "hotel_id", "srch_ci", hotel_key().alias("hotel_key")
+    )
+    readable = b.where("hotel_key IS NOT NULL")
     w = weather_table(inputs.weather_messages(spark, data_dir))
-    hotels = w.select(F.col("hotel_id").alias("h_id")).distinct().withColumn("hotel_has_weather", F.lit(True))
-    days = w.select(F.col("hotel_id").alias("d_id"), F.col("wthr_date").alias("d_date")).withColumn(
-        "day_has_weather", F.lit(True)
+    missing = join_weather(
+        readable.select("hotel_key", "srch_ci").distinct(), w.withColumn("avg_temp", F.lit(True)), "left"
+    ).where("avg_temp IS NULL")
+    hotels = w.select(F.col("hotel_id").alias("hotel_key"), F.lit("day_without_weather").alias("reason")).distinct()
+    reasons = missing.join(hotels, "hotel_key", "left").select(
+        F.col("hotel_key").alias("m_hotel"),
+        F.col("srch_ci").alias("m_day"),
+        F.coalesce("reason", F.lit("hotel_without_weather")).alias("reason"),
     )
-    joined = b.join(
-        days, (F.col("hotel_key") == F.col("d_id")) & (F.col("srch_ci") == F.col("d_date")), "left"
-    ).join(hotels, F.col("hotel_key") == F.col("h_id"), "left")
-    reason = (
-        F.when(F.col("hotel_key").isNull(), F.lit("bad_hotel_id"))
-        .when(F.col("hotel_has_weather").isNull(), F.lit("hotel_without_weather"))
-        .when(F.col("day_has_weather").isNull(), F.lit("day_without_weather"))
+    found = readable.join(reasons, (F.col("hotel_key") == F.col("m_hotel")) & F.col("srch_ci").eqNullSafe(F.col("m_day")))
+    unreadable = b.where("hotel_key IS NULL").withColumn("reason", F.lit("bad_hotel_id"))
+    columns = ["id", "hotel_id", "srch_ci", "reason"]
+    return found.select(*columns).unionByName(unreadable.select(*columns))
+
+
+def stay_report_restatement(spark: SparkSession, data_dir: str, published_at: str = "2017-01-01 00:00:00") -> DataFrame:
+    """Hotels whose 2016 report has changed since it was published at ``published_at`` (UTC).
+
+    Readings that arrived or were corrected later can make a check-in day warm or
+    cold.  One aggregate finds the winning reading of each hotel-day both among
+    the messages before publication and among all.  ``gained`` and ``lost`` count
+    the booking rows kept in only one of the two cases.
+    """
+    then = F.col("timestamp") < F.lit(f"{published_at}+00:00").cast("timestamp")
+    days = valid_weather(inputs.weather_messages(spark, data_dir)).groupBy("hotel_id", "wthr_date").agg(
+        is_warm(F.max_by("avg_temp", F.when(then, position_key()))).alias("warm_then"),
+        is_warm(F.max_by("avg_temp", position_key())).alias("warm_now"),
     )
-    return joined.select("id", "hotel_id", "srch_ci", reason.alias("reason")).where(F.col("reason").isNotNull())
+    days = days.where("warm_then OR warm_now")
+    b = bookings_for_year(inputs.bookings(spark, data_dir), 2016)
+    stays = keyed_bookings(b).groupBy("hotel_key", "srch_ci").agg(F.count(F.lit(1)).alias("n"))
+    kept = stays.join(days, (F.col("hotel_key") == F.col("hotel_id")) & (F.col("srch_ci") == F.col("wthr_date")))
+
+    def rows(condition: str):
+        return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0)).cast("bigint")
+
+    return kept.groupBy("hotel_id").agg(
+        rows("warm_then").alias("all_cnt_then"),
+        rows("warm_now").alias("all_cnt_now"),
+        rows("warm_now AND NOT warm_then").alias("gained"),
+        rows("warm_then AND NOT warm_now").alias("lost"),
+    ).where("gained > 0 OR lost > 0")
 
 
 def top_hotels_by_warm_bookings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -170,3 +170,26 @@ SELECT hotel_key AS hotel_id,
        count(*) FILTER (WHERE stay_type = 4) AS cnt_long_ext
 FROM warm_marked GROUP BY 1, 2
 """
+
+_PUBLISHED = with_ctes(WEATHER_TABLE_CTE, BOOKINGS_MARKED_CTE) + """
+, published AS (
+  SELECT hotel_id, wthr_date, avg_temp FROM weather_checked
+  WHERE reason IS NULL AND timestamp AT TIME ZONE 'UTC' < TIMESTAMP '2017-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY hotel_id, wthr_date ORDER BY partition DESC, "offset" DESC) = 1
+)
+"""
+
+STAY_REPORT_RESTATEMENT_SQL = _PUBLISHED + """
+, kept AS (
+  SELECT b.hotel_key AS hotel_id,
+         coalesce(p.avg_temp > 0 AND NOT isnan(p.avg_temp), false) AS was,
+         coalesce(w.avg_temp > 0 AND NOT isnan(w.avg_temp), false) AS is_now
+  FROM bookings_marked b
+  LEFT JOIN published p ON p.hotel_id = b.hotel_key AND p.wthr_date = b.srch_ci
+  LEFT JOIN weather_table w ON w.hotel_id = b.hotel_key AND w.wthr_date = b.srch_ci
+  WHERE b.year = 2016 AND b.hotel_key IS NOT NULL
+)
+SELECT hotel_id, count(*) FILTER (WHERE was) AS all_cnt_then, count(*) FILTER (WHERE is_now) AS all_cnt_now,
+       count(*) FILTER (WHERE is_now AND NOT was) AS gained, count(*) FILTER (WHERE was AND NOT is_now) AS lost
+FROM kept GROUP BY hotel_id HAVING bool_or(was <> is_now)
+"""

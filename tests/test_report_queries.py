@@ -22,6 +22,7 @@ CASES = [
     (report.top_hotels_by_warm_bookings, report_sql.TOP_HOTELS_BY_WARM_BOOKINGS_SQL),
     (report.warm_threshold_sweep, report_sql.WARM_THRESHOLD_SWEEP_SQL),
     (report.channel_stay_mix, report_sql.CHANNEL_STAY_MIX_SQL),
+    (report.stay_report_restatement, report_sql.STAY_REPORT_RESTATEMENT_SQL),
     (report.destination_warm_share, report_sql.DESTINATION_WARM_SHARE_SQL),
 ]
 
