@@ -1,11 +1,11 @@
-"""Versioned Parquet tables for upserts without a table format.
+"""Versioned Parquet tables without a table format.
 
 A table lives in ``root/version=NNNNNNNN/`` folders; a version counts as
-committed once Spark has written its ``_SUCCESS`` marker.  Every upsert
-writes a complete new version computed from the previous one, so readers
-never see a half-written table, a crashed write is simply written again,
-and replaying a batch under the same version number gives the same folder.
-Old versions are left in place for time travel; nothing is deleted.
+committed once Spark has written its ``_SUCCESS`` marker, so readers never see
+a half-written one and a crashed write is simply written again.  A report
+writes its whole result as each version; an upsert writes only the rows that
+one batch brought (see :mod:`staylens.operators.upsert`).  Old versions are left
+in place; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version:08d}"
+def version_path(root: str, version: int, kind: str = "version") -> str:
+    return f"{root.rstrip('/')}/{kind}={version:08d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def committed_versions(spark: SparkSession, root: str, kind: str = "version") -> list[int]:
     """Committed version numbers of the table at ``root``, ascending."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
@@ -31,7 +31,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith(f"{kind}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -63,6 +63,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else read_version(spark, root, v)
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
+def write_version(df: DataFrame, root: str, version: int, kind: str = "version") -> None:
     """Write ``df`` as version ``version`` (overwriting an uncommitted attempt)."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    df.write.mode("overwrite").parquet(version_path(root, version, kind))
+
+
+def written(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back, with its columns in the same order."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

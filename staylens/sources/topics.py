@@ -7,7 +7,12 @@ snapshot with the same envelope schema, so every decoder works on both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import reduce
+from operator import ge, lt, or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The Kafka record envelope.
@@ -23,9 +28,21 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-# Topic names used by the feeds.
-HOTEL_TOPIC = "hw-data-topic"
-WEATHER_TOPIC = "hotel-and-weather-joined-simple"
+
+def _in_partition(offsets: dict[int, int], compare) -> Column:
+    """Rows whose offset compares with their partition's; partitions without one give no rows."""
+    one = [(F.col("partition") == p) & compare(F.col("offset"), o) for p, o in offsets.items()]
+    return reduce(or_, one, F.lit(False))
+
+
+def from_offsets(messages: DataFrame, start: dict[int, int]) -> DataFrame:
+    """Messages at or after each partition's start offset; a partition without one is read whole."""
+    return messages.where(_in_partition(start, ge) | ~F.col("partition").isin(list(start)))
+
+
+def until_offsets(messages: DataFrame, end: dict[int, int]) -> DataFrame:
+    """Messages before each partition's end offset; a partition without one is left out."""
+    return messages.where(_in_partition(end, lt))
 
 
 def read_topic(
@@ -33,21 +50,24 @@ def read_topic(
     topic: str | None = None,
     bootstrap_servers: str | None = None,
     replay_path: str | None = None,
+    start: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Read a whole topic as a bounded DataFrame.
+    """Read a topic as a bounded DataFrame, up to its latest offsets.
 
     Give ``replay_path`` to read a stored snapshot, or ``bootstrap_servers``
-    and ``topic`` to read the live topic from earliest to latest offsets.
+    and ``topic`` to read the live topic.  ``start`` holds the first offset to
+    read of each partition (a live read needs one for every partition, -2 being
+    the earliest); without it the topic is read from the earliest offsets.
     """
     if replay_path is not None:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(replay_path)
+        return from_offsets(spark.read.schema(TOPIC_SCHEMA).parquet(replay_path), start or {})
     if not (topic and bootstrap_servers):
         raise ValueError("read_topic needs replay_path, or topic and bootstrap_servers")
     return (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", json.dumps({topic: start}) if start else "earliest")
         .option("endingOffsets", "latest")
         .load()
     )

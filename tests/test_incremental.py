@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from staylens.operators.bookings import split_quarantine
 from staylens.operators.latest import merge_latest
-from staylens.operators.store import committed_versions, read_current
-from staylens.operators.upsert import upsert_hotel_messages
+from staylens.operators.store import committed_versions
+from staylens.operators.upsert import MERGE_EVERY, read_catalogue, read_weather, upsert_hotel_messages, upsert_weather_messages
 from staylens.plans import bookings, catalogue, incremental, inputs, weather
 
 
@@ -33,7 +33,7 @@ def test_upsert_in_any_order_and_replay(spark, sf001, scratch):
     for v, p in enumerate([parts[2], parts[0], parts[1], parts[2]], start=1):
         upsert_hotel_messages(spark, root, p, v)
     assert committed_versions(spark, root) == [1, 2, 3, 4]
-    got = read_current(spark, root).select(catalogue.HOTEL_FIELDS)
+    got = read_catalogue(spark, root).select(catalogue.HOTEL_FIELDS)
     assert _same(got, catalogue.hotel_catalogue(spark, sf001))
 
 
@@ -58,3 +58,22 @@ def test_export_is_clean_distinct_and_rerunnable(spark, odd, scratch):
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantine.count() == bookings.booking_quarantine(spark, odd).count()
     assert clean.count() + quarantine.count() == raw.count()
+
+
+def _bytes(folder):
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+
+def test_small_batch_writes_little_and_many_batches_merge(spark, sf001, scratch):
+    msgs = inputs.weather_messages(spark, sf001)
+    root = os.path.join(scratch, "table")
+    upsert_weather_messages(spark, root, msgs, 1)
+    first = _bytes(root)
+    few = msgs.where("offset < 5").cache()
+    upsert_weather_messages(spark, root, few, 2)
+    assert _bytes(root) - first < first / 5
+    for v in range(3, MERGE_EVERY + 2):
+        upsert_weather_messages(spark, root, few, v)
+    assert committed_versions(spark, root, "merged") == [MERGE_EVERY]
+    got = read_weather(spark, root).select("hotel_id", "wthr_date", "avg_temp")
+    assert _same(got, weather.daily_weather(spark, sf001))
