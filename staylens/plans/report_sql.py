@@ -193,3 +193,17 @@ SELECT hotel_id, count(*) FILTER (WHERE was) AS all_cnt_then, count(*) FILTER (W
        count(*) FILTER (WHERE is_now AND NOT was) AS gained, count(*) FILTER (WHERE was AND NOT is_now) AS lost
 FROM kept GROUP BY hotel_id HAVING bool_or(was <> is_now)
 """
+
+_BEST_CLASS = "CASE greatest({0}1, {0}2, {0}3, {0}4) WHEN 0 THEN NULL WHEN {0}1 THEN 1 WHEN {0}2 THEN 2 WHEN {0}3 THEN 3 ELSE 4 END"
+
+HOTEL_STAY_PREFERENCE_SQL = with_ctes(WEATHER_TABLE_CTE, BOOKINGS_MARKED_CTE) + """
+, c AS (
+  SELECT hotel_key AS hotel_id, has_children,
+         """ + ", ".join(f"count(*) FILTER (WHERE stay_type = {k}) AS n{k}, count(*) FILTER (WHERE stay_type = {k} AND year = 2016) AS s{k}" for k in range(5)) + """
+  FROM bookings_marked b JOIN weather_table w ON w.hotel_id = b.hotel_key AND w.wthr_date = b.srch_ci
+  WHERE year IN (2016, 2017) AND avg_temp > 0 AND NOT isnan(avg_temp) GROUP BY ALL
+)
+SELECT hotel_id, has_children, n0 AS cnt_err, n1 AS cnt_shrt, n2 AS cnt_stnd, n3 AS cnt_stnd_ext, n4 AS cnt_long_ext,
+       """ + _BEST_CLASS.format("n") + " AS preferred, " + _BEST_CLASS.format("s") + """ AS preferred_2016
+FROM c
+"""
