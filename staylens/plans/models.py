@@ -51,7 +51,11 @@ def child_model_rows(bookings: DataFrame) -> DataFrame:
 
 
 def fit_child_model(train: DataFrame):
-    """Logistic regression on one-hot features (unseen categories kept)."""
+    """Logistic regression on one-hot features (unseen categories kept).
+
+    Rows equal in features and label are counted first, so the model is fitted on
+    a few thousand weighted rows, however many bookings there are.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -59,8 +63,13 @@ def fit_child_model(train: DataFrame):
     idx = [StringIndexer(inputCol=f, outputCol=f"{f}_i", handleInvalid="keep") for f in FEATURES]
     enc = OneHotEncoder(inputCols=[f"{f}_i" for f in FEATURES], outputCols=[f"{f}_v" for f in FEATURES], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{f}_v" for f in FEATURES], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.0, maxIter=50)
-    return Pipeline(stages=[*idx, enc, vec, lr]).fit(train.withColumn("y", F.col("label").cast("double")))
+    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="rows", regParam=0.0, maxIter=50)
+    counted = train.groupBy(*FEATURES, F.col("label").cast("double").alias("y")).agg(
+        F.count(F.lit(1)).cast("double").alias("rows")
+    ).cache()
+    model = Pipeline(stages=[*idx, enc, vec, lr]).fit(counted)
+    counted.unpersist()
+    return model
 
 
 def children_booking_model(spark: SparkSession, data_dir: str) -> DataFrame:
