@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import lenient_date, strict_date, strict_timestamp
+from staylens.functions.dates import strict_date, strict_timestamp
 from staylens.functions.numbers import parse_integer, parse_long
 from staylens.functions.stay import child_count, stay_type
 from staylens.operators.bookings import (
