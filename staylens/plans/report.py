@@ -32,9 +32,14 @@ def newest_message_time(messages: DataFrame):
     return utc_text(messages.agg(F.max("timestamp")).scalar())
 
 
-def stay_report(
+def stay_report(bookings: DataFrame, weather_messages: DataFrame, *args, **kwargs) -> DataFrame:
+    """Like :func:`report_on_weather`, from the messages of the weather topic."""
+    return report_on_weather(bookings, weather_table(weather_messages), *args, **kwargs)
+
+
+def report_on_weather(
     bookings: DataFrame,
-    weather_messages: DataFrame,
+    weather: DataFrame,
     literal: bool = False,
     year: int | None = 2016,
     above: float = 0.0,
@@ -44,7 +49,7 @@ def stay_report(
     if year is not None:
         bookings = bookings_for_year(bookings, year)
     extra = tuple(g for g in group if g != "hotel_id")
-    partials = warm_partials(bookings, weather_table(weather_messages), above, extra)
+    partials = warm_partials(bookings, weather, above, extra)
     partials = partials.withColumnRenamed("hotel_key", "hotel_id")
     return aggregate_report(partials, list(group), literal)
 
