@@ -2,8 +2,9 @@
 
 The items form a BM25 inverted index.  Every passage of every document is a query.  As in
 block-max WAND, bounds come first: the best score that an item of each block could get
-from the passage's words.  Only blocks that can reach the threshold are scored.  For each item found, the document must also hold the item's
-question and its answer: most of the word triples of each.
+from the passage's words.  Only blocks that can reach the threshold are scored.  For each item found, one of the
+passages that reach the threshold must also hold the item's question and its answer: most
+of the word triples of each.
 
 Scores are shares: an item's score for its own text is 1, so one threshold serves short
 and long items.  The last line or sentence of an item counts as its answer.
@@ -117,18 +118,22 @@ class Index:
         bounds = np.zeros((len(starts) + 1, self.block_best.shape[1]), np.float32)
         bounds[half[first]] = np.add.reduceat(self.block_best[word], first)
         reached = bounds[:-1] + bounds[1:] >= THRESHOLD
-        scores: dict[int, tuple[float, int]] = {}
+        found: dict[int, tuple[float, float, float]] = {}
         for at in np.flatnonzero(reached.any(1)):
             start = int(starts[at])
+            passage, seen = words[start : start + 2 * step], {}
             for item, score in self.found(ids[start : start + 2 * step], reached[at]).items():
-                scores[item] = max(scores.get(item, (0.0, 0)), (score, start))
-        for item, (score, start) in scores.items():
-            key, question, answer = self.items[item]
-            passage = words[start : start + 2 * step]
-            seen = {tuple(passage[i : i + n]) for n in {len(next(iter(question))), len(next(iter(answer)))} for i in range(len(passage) - n + 1)}
-            shares = [len(part & seen) / len(part) for part in (question, answer)]
-            if min(shares) >= OVERLAP:
-                yield key, score, *shares
+                shares = []
+                for part in self.items[item][1:]:
+                    n = len(next(iter(part)))
+                    if n not in seen:
+                        seen[n] = set(zip(*(passage[i:] for i in range(n)), strict=False))
+                    shares.append(len(part & seen[n]) / len(part))
+                # the score ignores word order, so the passage with the best one need not hold the item
+                if min(shares) >= OVERLAP:
+                    found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
+        for item, values in found.items():
+            yield self.items[item][0], *values
 
 
 def _slices(items: Iterable, size: int) -> Iterator[list]:

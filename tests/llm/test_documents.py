@@ -91,6 +91,15 @@ def test_leaked_items_are_found(spark, docs, none):
     assert leaks.benchmark_leaks(none, benchmark.limit(0)).count() == 0
 
 
+def test_item_is_found_before_a_passage_of_its_scattered_words():
+    item = "which of the two is it that we see at the end of it all"
+    filler = " ".join(f"x{i}" for i in range(400))
+    scattered = " y ".join(sorted(item.split()))
+    index = leaks.Index([(1, item), (2, "some other words that make up an item")])
+    assert [x[0] for x in index.leaks(f"{item} {filler} {scattered} {filler}")] == [1]
+    assert not [*index.leaks(f"{filler} {scattered} {filler}")]
+
+
 def test_licenses(docs, none):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert tuple(found[51])[1:6] == (7, 3, 0, 5, "cc-by,reserved")
