@@ -9,8 +9,11 @@ of the word triples of each.
 Scores are shares: an item's score for its own text is 1, so one threshold serves short
 and long items.  The last line or sentence of an item counts as its answer.
 
-Results for odd input: null and empty texts leak nothing; items below ``MIN_WORDS`` words
-would match by chance and are not searched; repeated items are each reported; repeated
+Items below ``MIN_WORDS`` words are searched as exact word sequences; one of a single
+common word is found wherever that word stands.  In scripts without spaces every
+character is a word.
+
+Results for odd input: null and empty texts, and items without any word, leak nothing; repeated items are each reported; repeated
 documents each report their items; empty tables give an empty result.
 """
 
@@ -35,7 +38,16 @@ MAX_ITEMS = 2_000
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+#: Blanks and punctuation outside ASCII.
+_SIGNS = re.compile("[\u00a0\u00a1\u00ab\u00b7\u00bb\u00bf\u2000-\u200b\u2010-\u206f\u3000-\u3003\u3008-\u301f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+#: Thai to Myanmar, Khmer, kana, Bopomofo and Han: scripts without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
 def words_of(text: str) -> list[bytes]:
+    """Words in lower case; in scripts without spaces, characters."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", _SIGNS.sub(" ", text))
     return text.encode("utf-8", "replace").translate(_TO_WORDS).split()
 
 
@@ -48,7 +60,7 @@ def question_and_answer(text: str) -> tuple[set, set]:
     """Word triples of an item up to its last line or sentence, and of that last part."""
     parts = [w for line in text.split("\n") if (w := words_of(line))]
     if len(parts) < 2:
-        parts = [w for sentence in re.split(r"(?<=[.?!:])\s+", text) if (w := words_of(sentence))]
+        parts = [w for sentence in re.split(r"(?<=[.?!:])\s+|(?<=[。？！：])", text) if (w := words_of(sentence))]
     return _triples([w for part in parts[:-1] or parts for w in part]), _triples(parts[-1] if parts else [])
 
 
@@ -70,6 +82,11 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         sizes = {text: len(words_of(text or "")) for _, text in items}
+        self.short: dict[tuple[bytes, ...], list[int]] = {}
+        for key, text in items:
+            if 0 < sizes[text] < MIN_WORDS:
+                self.short.setdefault(tuple(words_of(text)), []).append(key)
+        self.first_words, self.short_sizes = {run[0] for run in self.short}, {len(run) for run in self.short}
         # items of like size share a block, so that its best impacts stay close to each item's own
         items = sorted(((k, t) for k, t in items if sizes[t] >= MIN_WORDS), key=lambda i: (sizes[i[1]], i[1], str(i[0])))
         counts = [Counter(words_of(text)) for _, text in items]
@@ -104,6 +121,10 @@ class Index:
     def leaks(self, text: str) -> Iterator[tuple[int, float, float, float]]:
         """Item key, score and the shares of question and answer for each item in a text."""
         words = words_of(text)
+        if self.short:
+            starts = [at for at, word in enumerate(words) if word in self.first_words]
+            for run in {tuple(words[at : at + n]) for at in starts for n in self.short_sizes} & self.short.keys():
+                yield from ((key, 1.0, 1.0, 1.0) for key in self.short[run])
         if not words or not self.items:
             return
         ids = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))

@@ -100,6 +100,16 @@ def test_item_is_found_before_a_passage_of_its_scattered_words():
     assert not [*index.leaks(f"{filler} {scattered} {filler}")]
 
 
+def test_short_items_and_scripts_without_spaces_are_found():
+    items = [(1, "Blue whale?"), (2, "世界で一番高い山は何ですか。エベレスト山です。"), (3, "长江"), (4, "blue sky"), (5, "?!"), (6, "Blue whale")]
+    index = leaks.Index(items)
+    found = lambda text: sorted(x[0] for x in index.leaks(text))
+    assert found("It is the “blue whale”, not a fish.") == [1, 6]
+    assert found("問題：世界で一番高い山は何ですか。エベレスト山です。次の問題") == [2]
+    assert found("中国最长的河是长江。") == [3]
+    assert found("a blue and a whale; 江长") == []
+
+
 def test_licenses(docs, none):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert tuple(found[51])[1:6] == (7, 3, 0, 5, "cc-by,reserved")
