@@ -48,6 +48,12 @@ NAMED_LEFT_OUT = re.compile(
     r"|widget|pagination|pager|toolbar|skip-link)(?:[-_][\w-]+)?(?=\s|$)",
     re.I,
 )
+#: Names of parts in which an article is not the page's own: reader comments and teasers.
+NAMED_OTHERS = re.compile(
+    r"(?:^|[\s_-])(?:comments?|commentlist|disqus|respond|replies|related|recommended)(?=[\s_-]|$)", re.I
+)
+#: Reasons to leave text out that give way to main content further in, and to any other reason.
+WEAK = frozenset(("", "form", "named", "others"))
 #: Children that a start tag ends when they are still open.
 ENDS = {
     "li": ("li",),
@@ -105,27 +111,31 @@ class _Lines(HTMLParser):
                 self.close_open(ENDS[tag], LISTS)
         if tag in VOID:
             return
-        why, region = self.why, self.region
+        why, region, role = self.why, self.region, ""
         main = tag in ("article", "main")
         if attrs and tag not in ("html", "body"):
             named = dict(attrs)
             role = (named.get("role") or "").lower()
             main = main or role in ("main", "article")
             if "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", ""):
-                why = why or "hidden"
-            elif not main and (
-                role in ROLES_LEFT_OUT or NAMED_LEFT_OUT.search(f"{named.get('class') or ''} {named.get('id') or ''}")
-            ):
-                why = why or "named"
+                why = "hidden" if why in WEAK else why
+            elif not main:
+                names = f"{named.get('class') or ''} {named.get('id') or ''}"
+                if role in ROLES_LEFT_OUT:
+                    why = "role" if why in WEAK else why
+                elif tag not in HEADINGS and NAMED_LEFT_OUT.search(names):
+                    why = "others" if why in WEAK and NAMED_OTHERS.search(names) else why or "named"
         if main:
-            why = "" if why == "form" else why  # some sites wrap the whole page in one form
+            # some sites wrap the whole page in one form, or name a wrapper after the sidebar beside the content
+            if why in ("form", "named") or why == "others" and "main" in (tag, role):
+                why = ""
             if not region and not why:
                 self.regions += 1
                 region = self.regions
         elif tag == "header":
-            why = why or ("title" if region else "header")
+            why = "title" if region and not why else "header" if why in WEAK else why
         elif tag in LEFT_OUT:
-            why = why if why and why != "title" else tag
+            why = tag if why in ("", "title") or why in WEAK and tag != "form" else why
         elif tag in INLINE and tag != "a" and why == self.why:
             return
         self.open.append((tag, why, region))

@@ -22,6 +22,9 @@ SCHEMA = "page_id long, url string, html string, text string"
         ("<header>Site</header><main><p>One.</p><section id='comments'><p>hi</section></main><aside>x</aside>", "One."),
         ("<form><article>In a form<input></article></form>", "In a form"),
         ("<![odd x]><p>kept", "kept"),
+        ("<div class='content-sidebar-wrap'><main><p>One.</main><aside class='sidebar'><article>x</article></aside></div>", "One."),
+        ("<div class='page-with-sidebar'><article><p>One.</article><div id='comments'><article>hi</article></div></div>", "One."),
+        ("<main><h2 class='section-header'>T</h2><p>One.</main>", "T One."),
     ],
 )
 def test_main_text(html, text):
