@@ -8,9 +8,9 @@ that its last piece takes from the next.  Multiplied in the max-plus algebra (in
 grouping, as the product is associative) these tell where the best path crosses each
 border.  Then every chunk finds its own pieces between its two crossings.
 
-Models with log-probabilities are used as they are.  A BPE model holds merge ranks
-instead; its pieces get log-probabilities that fall with the rank as word frequencies
-do (Zipf's law), and its ids are those of this model rather than of the merges.
+A BPE model merges pieces by rank instead.  As none of its pieces goes on past the end
+of a word, words can be encoded apart: they take the place of single pieces in the
+matrices, and the ids are those of the whole text.
 
 Results for odd input: a null or empty text has no ids; characters without a piece become
 byte pieces; a text that decodes to something else (it holds the blank mark itself) is
@@ -19,6 +19,7 @@ marked as not exact; repeated rows each give a row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -33,21 +34,17 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 GIANT, CHUNK = 50_000, 16_384
 BLANK = "▁"
 NORMAL, UNIGRAM, BPE, UNKNOWN_PENALTY = 1, 1, 2, 10.0
+#: A word with the blanks before it, and the characters from which on no border of chunks cuts it.
+WORD, LONG_WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+"), 64
 
 
-def unigram_model(path: str) -> bytes:
-    """A model file as a unigram model."""
+def read_model(path: str) -> bytes:
+    """A model file, unchanged."""
     with open(path, "rb") as file:
-        proto = ModelProto.FromString(file.read())
-    if proto.trainer_spec.model_type == BPE:
-        pieces = [p for p in proto.pieces if p.type == NORMAL]
-        total = np.log(sum(1 / (rank + 2.7) for rank in range(len(pieces))))
-        for rank, piece in enumerate(sorted(pieces, key=lambda p: -p.score)):
-            piece.score = -float(np.log(rank + 2.7) + total)
-        proto.trainer_spec.model_type = UNIGRAM
-    if proto.trainer_spec.model_type != UNIGRAM:
+        model = file.read()
+    if ModelProto.FromString(model).trainer_spec.model_type not in (UNIGRAM, BPE):
         raise ValueError(f"{path} is neither a unigram nor a BPE model")
-    return proto.SerializeToString()
+    return model
 
 
 class Lattice:
@@ -67,6 +64,10 @@ class Lattice:
             self.found.add_word(piece, (len(piece), score, i))
         self.found.make_automaton()
 
+    def borders(self, text: str, chunk: int) -> list[int]:
+        """Where the chunks of a text start."""
+        return [*range(0, len(text), chunk)]
+
     def edges(self, text: str) -> list[list[tuple[int, float, int]]]:
         """For each end: start, score and id of the pieces that end there."""
         ends: list[list[tuple[int, float, int]]] = [[] for _ in range(len(text) + 1)]
@@ -130,6 +131,49 @@ class Lattice:
         return out[::-1]
 
 
+class Words:
+    """The words of a text, each as a BPE model encodes it."""
+
+    def __init__(self, model: bytes) -> None:
+        proto = ModelProto.FromString(model)
+        self.reach = LONG_WORD
+        self.prefix = BLANK if proto.normalizer_spec.add_dummy_prefix else ""
+        apart = not any(re.search(f"[^{BLANK}]{BLANK}", p.piece) for p in proto.pieces)
+        self.word = WORD if apart else re.compile("(?s:.+)")
+        proto.normalizer_spec.add_dummy_prefix = False
+        self.library = SentencePieceProcessor(model_proto=proto.SerializeToString())
+
+    def borders(self, text: str, chunk: int) -> list[int]:
+        """Where the chunks of a text start: a border inside a long word moves to its end."""
+        ends = np.array([0, *(m.end() for m in self.word.finditer(text))])
+        at, out = 0, []
+        while at < len(text):
+            out.append(at)
+            at += max(chunk, self.reach)
+            if at < len(text):
+                after = np.searchsorted(ends, at, "right")
+                if ends[after - 1] < at and ends[after] - ends[after - 1] >= self.reach:
+                    at = int(ends[after])
+        return out
+
+    def matrix(self, text: str, size: int) -> np.ndarray:
+        """Zero for each entry at the start of a word and the exit that its path leads to."""
+        ends = [0, *(m.end() for m in self.word.finditer(text))]
+        cells = np.full((self.reach, self.reach), -np.inf)
+        cells[[e for e in ends if e < min(size, self.reach)], next(e for e in ends if e >= size) - size] = 0.0
+        if size < self.reach:
+            cells[size, 0] = 0.0
+        return cells
+
+    def pieces(self, text: str, size: int, entry: int, leave: int) -> list[int]:
+        """Ids of the words between two crossings."""
+        return self.library.encode(text[entry : size + leave])
+
+
+def lattice_of(model: bytes) -> Lattice | Words:
+    return (Words if ModelProto.FromString(model).trainer_spec.model_type == BPE else Lattice)(model)
+
+
 def crossings(matrices: list[np.ndarray]) -> list[int]:
     """Where the best path enters each chunk, and 0 for the end of the last."""
     score = np.full(len(matrices[0]), -np.inf)
@@ -149,16 +193,17 @@ def _giant_ids(rows: DataFrame, model: bytes, chunk: int) -> DataFrame:
     """``_row, ids`` of giant texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattice_of(model)
         for row, text in (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns), strict=True)):
             text = lattice.prefix + text.replace(" ", BLANK)
-            starts = range(0, len(text), chunk)
-            parts = [text[at : at + chunk + lattice.reach - 1] for at in starts]
-            sizes = [min(chunk, len(text) - at) for at in starts]
+            starts = lattice.borders(text, chunk)
+            ends = [*starts[1:], len(text)]
+            parts = [text[at : end + lattice.reach - 1] for at, end in zip(starts, ends, strict=True)]
+            sizes = [end - at for at, end in zip(starts, ends, strict=True)]
             yield pa.RecordBatch.from_pydict({"_row": [row] * len(parts), "chunk": [*range(len(parts))], "size": sizes, "part": parts})
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattice_of(model)
         for batch in batches:
             _, _, sizes, parts = (c.to_pylist() for c in batch.columns)
             cells = [lattice.matrix(part, size).tobytes() for part, size in zip(parts, sizes, strict=True)]
@@ -172,7 +217,7 @@ def _giant_ids(rows: DataFrame, model: bytes, chunk: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns)
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattice_of(model)
         for batch in batches:
             row, number, size, part, entry, leave = batch.columns
             ids = [lattice.pieces(*x) for x in zip(*(c.to_pylist() for c in (part, size, entry, leave)), strict=True)]
@@ -191,7 +236,7 @@ def _giant_ids(rows: DataFrame, model: bytes, chunk: int) -> DataFrame:
 
 def with_pieces(documents: DataFrame, model: str, text: str = "text", giant: int = GIANT, chunk: int = CHUNK) -> DataFrame:
     """The documents, all columns but the text, with ``ids`` and whether they decode to the text (``exact``)."""
-    proto = unigram_model(model)
+    proto = read_model(model)
     kept = [c for c in documents.columns if c not in (text, "ids", "exact")]
     whole = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     rows = documents.select(*(F.col(f"`{c}`") for c in kept), whole.alias("_text"))

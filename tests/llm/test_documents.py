@@ -162,13 +162,40 @@ def test_token_files_round_trip(spark, docs, none, scratch):
     assert token_files.read_tokens(spark, f"{scratch}/b", token_files.write_tokens(none, f"{scratch}/b", path, 1)).count() == 0
 
 
-def test_chunks_give_the_best_pieces(docs):
+def test_ids_are_those_of_the_given_model(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    proto = pieces.unigram_model(path)
+    library = SentencePieceProcessor(model_file=path)
+    odd = [(60, "  two   blanks  " * 200, "a"), (61, "ab" * 400 + " c" + " " * 900 + "d " + "é☃" * 500, "a"), (62, prose(62, 900) + " ", "a")]
+    found = pieces.with_pieces(docs.unionByName(spark.createDataFrame(odd, SCHEMA)), path, giant=700, chunk=300).collect()
+    texts = {k: t or "" for k, t, _ in [*rows(), *odd]}
+    assert {r.doc_id: r.ids for r in found} == {k: library.encode(t) for k, t in texts.items()}
+
+
+def unigram_model(path: str) -> bytes:
+    """The pieces of a BPE model as a unigram model; its scores are made up for the test."""
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    with open(path, "rb") as file:
+        proto = ModelProto.FromString(file.read())
+    normal = sorted((p for p in proto.pieces if p.type == pieces.NORMAL), key=lambda p: -p.score)
+    total = np.log(sum(1 / (rank + 2.7) for rank in range(len(normal))))
+    for rank, piece in enumerate(normal):
+        piece.score = -float(np.log(rank + 2.7) + total)
+    proto.trainer_spec.model_type = pieces.UNIGRAM
+    return proto.SerializeToString()
+
+
+def test_chunks_give_the_best_pieces(docs, scratch):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    proto = unigram_model(path)
+    with open(unigram := os.path.join(scratch, "unigram.model"), "wb") as file:
+        file.write(proto)
     library = SentencePieceProcessor(model_proto=proto)
-    found = pieces.with_pieces(docs, path, giant=2_000, chunk=300).collect()
+    found = pieces.with_pieces(docs, unigram, giant=2_000, chunk=300).collect()
     texts = {k: t or "" for k, t, _ in rows()}
     score = lambda ids: sum(library.get_score(i) for i in ids)
     for row in found:
