@@ -3,13 +3,15 @@
 The join follows chosen paths.  In each run every set walks down a tree: at each node
 the smallest of its tokens under the node's own hash picks the branch, so two sets take
 the same branch with a probability equal to their similarity.  Sets that end in the same
-small bucket are compared, all of them, on their whole sets.  Buckets that are still
-large are split by further tokens.  The runs repeat until pairs at the threshold are
-found with the wanted probability.
+small bucket are compared, all of them, on their whole sets.  Texts in a bucket that is
+still large walk again, down to more tokens and in as many runs as those need.  What is
+large even then is compared block by block, each block with every other.  So pairs at
+the threshold are found with the wanted probability, however large their buckets are.
 
 Copies with equal sets are joined first and stand as one text.  In a bucket of many
 texts that are all alike, each text is linked to one found before it rather than to
-every other; the group stays connected, and the number of links follows its size.
+every other, which is enough to tell the groups.  Then all texts of a group are compared
+block by block, and each gets the number of those it is similar to.
 
 Results for odd input: words are what white space separates, in lower case; a text with
 fewer words than ``n`` is one n-gram; null and empty texts are similar to nothing; null
@@ -19,30 +21,30 @@ their sets; a row that is there twice is a copy of itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.spatial import connected_components
 from staylens.session import work_dir
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
-#: Tokens that pick a bucket, and further ones for buckets above ``LARGE`` texts.
-DEPTH, FURTHER, LARGE = 3, 2, 2_000
-#: Texts compared all with all, and texts held at once from one bucket.
-SMALL, HELD = 32, 2_000
+#: Tokens that pick a bucket, and those for texts in buckets from ``LARGE`` texts on.
+DEPTH, DEEPER, LARGE = 3, 5, 2_000
+#: Texts compared all with all for links, and texts in a block.
+SMALL, BLOCK = 32, 1_000
 NULL_KEY = -(2**63)
 M1, M2, M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
-def runs_for(recall: float, similarity: float) -> int:
+def runs_for(recall: float, similarity: float, depth: int = DEPTH) -> int:
     """Runs after which a pair at the threshold has met with probability ``recall``."""
-    return ceil(log(1 - recall) / log(1 - similarity**DEPTH))
+    return ceil(log(1 - recall) / log(1 - similarity**depth))
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -64,26 +66,43 @@ def ngrams(text: str, n: int = WORDS) -> np.ndarray:
     return np.unique(_mixed(h))
 
 
-def _paths(tokens: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each run, and that after the further tokens."""
+def _paths(tokens: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The bucket of each run."""
     least = np.array([_mixed(tokens ^ s).min() for s in seeds.ravel()] if len(tokens) > 10_000 else _mixed(tokens ^ seeds.reshape(-1, 1)).min(1), np.uint64)
-    path, paths = np.arange(len(seeds), dtype=np.uint64), []
+    path = np.arange(len(seeds), dtype=np.uint64)
     for least_at_level in least.reshape(seeds.shape).T:
         path = _mixed(path * M1 + least_at_level)
-        paths.append(path)
-    return paths[DEPTH - 1].view(np.int64), paths[-1].view(np.int64)
+    return path.view(np.int64)
 
 
 class Bucket:
-    """Links of the texts of one bucket, which come in parts."""
+    """Compares texts that are held at once."""
 
     def __init__(self, similarity: float) -> None:
         self.similarity = similarity
-        self.heads: list[tuple[int, np.ndarray]] = []
+
+    def counts(self, sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """For each text the copies of those similar to it; texts on one side other than 0 are not compared."""
+        sizes = np.array([len(t) for t in sets])
+        _, tokens, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        column = np.where(df > 1, np.cumsum(df > 1) - 1, -1)[tokens]
+        text = np.repeat(np.arange(len(sets)), sizes)[column >= 0]
+        column = column[column >= 0]
+        order = np.argsort(column, kind="stable")
+        text, column = text[order], column[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            low, high = np.searchsorted(column, (at, at + 4096))
+            held = np.zeros((len(sets), min(4096, int(column[-1]) + 1 - at)), np.float32)
+            held[text[low:high], column[low:high] - at] = 1
+            common += held @ held.T
+        alike = common >= self.similarity * (sizes[:, None] + sizes - common) - 1e-9
+        alike &= (sides[:, None] != sides) | (sides == 0)
+        np.fill_diagonal(alike, False)
+        return np.array([copies[row].sum() for row in alike], np.int64)
 
     def links(self, texts: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
-        """Links among ``texts``, and to one text of each large group of earlier parts."""
-        texts = self.heads + texts
+        """Links that connect all texts which similar ones connect."""
         if len(texts) < 2:
             return []
         sizes = np.array([len(t) for _, t in texts])
@@ -110,64 +129,66 @@ class Bucket:
         if len(texts) <= SMALL:
             for one in everyone[:-1]:
                 found += [(one, other) for other in alike(one, everyone[one + 1 :])]
-            groups = []
         else:
             # every text is compared with those that no group has yet: a dense group leaves few after its first
-            left, groups = everyone, []
+            left = everyone
             while len(left):
-                waiting, left, size, first = [left[0]], left[1:], 1, left[0]
+                waiting, left = [left[0]], left[1:]
                 while waiting and len(left):
                     one = waiting.pop()
                     new = alike(one, left)
                     found += [(one, other) for other in new]
                     waiting += list(new)
-                    size += len(new)
                     left = np.setdiff1d(left, new, assume_unique=True)
-                groups.append((size, first))
-        self.heads = [texts[first] for size, first in sorted(groups, reverse=True)[:SMALL] if size > 1]
         return [(texts[a][0], texts[b][0]) for a, b in found]
 
 
+def _key_of(key: str) -> Column:
+    return F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(NULL_KEY))
+
+
 def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
-    return documents.select(
-        F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(NULL_KEY)).alias("_key"), F.col(f"`{text}`").cast("string").alias("_text")
-    )
+    whole = F.col(f"`{text}`").cast("string")
+    return documents.select(_key_of(key).alias("_key"), F.xxhash64(whole).alias("_row"), whole.alias("_text"))
 
 
 def _walked(rows: DataFrame, seeds: np.ndarray, n: int) -> DataFrame:
-    """``_key``, ``node`` (a hash of the set; null for an empty one) and the buckets of each run."""
+    """``_key, _row, node`` (a hash of the set; null for an empty one) and the bucket of each run, stored."""
+    schema = "_key long, _row long, node long, paths array<long>"
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, near, far = [], [], []
-            for value in batch.column(1):
+            nodes, paths = [], []
+            for value in batch.column(2):
                 tokens = ngrams(value.as_py() or "", n)
-                short, long = _paths(tokens, seeds) if len(tokens) else ([], [])
                 nodes.append(xxhash.xxh3_64_intdigest(tokens.tobytes()) - 2**63 if len(tokens) else None)
-                near.append(short)
-                far.append(long)
-            kind = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(near, kind), pa.array(far, kind)], ["_key", "node", "near", "far"]
-            )
+                paths.append(_paths(tokens, seeds) if len(tokens) else [])
+            columns = [*batch.columns[:2], pa.array(nodes, pa.int64()), pa.array(paths, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["_key", "_row", "node", "paths"])
+
+    rows.mapInArrow(walk, schema).write.parquet(folder := work_dir(rows.sparkSession, "similar"))
+    return rows.sparkSession.read.schema(schema).parquet(folder)
+
 
-    return rows.mapInArrow(walk, "_key long, node long, near array<long>, far array<long>")
+def _buckets(walked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, _key, path`` with one row for each set and run, and the ``texts`` of each path that has several."""
+    one = walked.where("node is not null").groupBy("node").agg(F.min_by(F.struct("_key", "paths"), "_key").alias("r"))
+    at = one.select("node", F.col("r._key").alias("_key"), F.explode("r.paths").alias("path"))
+    return at, at.groupBy("path").agg(F.count("*").alias("texts")).where("texts > 1")
 
 
-def similar_links(walked: DataFrame, rows: DataFrame, similarity: float, n: int) -> DataFrame:
-    """Distinct links ``a < b`` between nodes whose sets reach the similarity."""
-    one = walked.where("node is not null").groupBy("node").agg(F.min_by(F.struct("_key", "near", "far"), "_key").alias("r"))
-    at = one.select("node", F.col("r._key").alias("_key"), F.explode(F.arrays_zip("r.near", "r.far")).alias("p"))
-    at = at.select("node", "_key", F.col("p.near").alias("near"), F.col("p.far").alias("far"))
+def _in_blocks(members: DataFrame, *more: str) -> DataFrame:
+    """Members of each ``path`` dealt into blocks; every two blocks, and each by itself, get a path of their own."""
+    blocks = F.ceil(F.col("texts") / F.lit(BLOCK))
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return dealt.select("node", "_key", F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("path"), side.alias("side"), *more)
 
-    def shared(rows: DataFrame, path: str, least: int) -> DataFrame:
-        return rows.groupBy(path).agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
 
-    large = shared(at, "near", LARGE).select("near")
-    met = at.join(shared(at, "near", 2).where(F.col("texts") < LARGE).select("near"), "near").select("node", "_key", F.col("near").alias("path"), "far")
-    split = at.join(large, "near")
-    split = split.join(shared(split, "far", 2).select("far"), "far").select("node", "_key", F.col("far").alias("path"), "far")
-    wanted = met.unionByName(split).groupBy("_key", "node").agg(F.collect_list(F.struct("path", "far")).alias("paths"))
+def _compared(rows: DataFrame, members: DataFrame, n: int, told: Callable[[list[tuple]], list[tuple[int, int]]]) -> DataFrame:
+    """``a, b`` as ``told`` gives them for the ``(node, side, copies, tokens)`` of each path."""
+    wanted = members.groupBy("_key", "node").agg(F.collect_list(F.struct("path", "side", "copies")).alias("paths"))
+    sent = pa.schema([("path", pa.int64()), ("node", pa.int64()), ("side", pa.int32()), ("copies", pa.int64()), ("tokens", pa.binary())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,32 +197,69 @@ def similar_links(walked: DataFrame, rows: DataFrame, similarity: float, n: int)
                 tokens = ngrams(value or "", n)
                 if len(tokens) and xxhash.xxh3_64_intdigest(tokens.tobytes()) - 2**63 == node:  # a key may have several texts
                     short = (tokens >> np.uint64(32)).astype(np.uint32).tobytes()
-                    out += [{"path": p["path"], "far": p["far"], "node": node, "tokens": short} for p in paths]
+                    out += [{**p, "node": node, "tokens": short} for p in paths]
                 if len(out) > 1000:
                     yield pa.RecordBatch.from_pylist(out, sent)
                     out = []
             yield pa.RecordBatch.from_pylist(out, sent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, path, held = Bucket(similarity), None, []
-
-        def told() -> pa.RecordBatch:
-            links = {(min(x), max(x)) for x in bucket.links(held) if x[0] != x[1]}
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+        def tell(held: list[tuple]) -> pa.RecordBatch:
+            found = told(held) if len(held) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
+        path, held = None, []
         for batch in batches:
-            for at, node, tokens in zip(*(batch.column(c).to_pylist() for c in ("path", "node", "tokens")), strict=True):
-                if at != path or len(held) >= HELD:
-                    yield told()
-                    held = []
-                    if at != path:
-                        bucket, path = Bucket(similarity), at
-                held.append((node, np.frombuffer(tokens, np.uint32)))
-        yield told()
+            for at, node, side, copies, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at != path:
+                    yield tell(held)
+                    path, held = at, []
+                if not held or held[-1][0] != node:  # a row may be there twice
+                    held.append((node, side, copies, np.frombuffer(tokens, np.uint32)))
+        yield tell(held)
+
+    sets = rows.join(wanted, "_key").mapInArrow(send, "path long, node long, side int, copies long, tokens binary")
+    return sets.repartition("path").sortWithinPartitions("path", "node").mapInArrow(compare, "a long, b long")
+
+
+def similar_links(rows: DataFrame, walked: DataFrame, similarity: float, recall: float, n: int) -> DataFrame:
+    """Distinct links ``a < b`` that connect the nodes whose sets reach the similarity."""
+    at, shared = _buckets(walked)
+    alone = (F.lit(0).alias("side"), F.lit(1).cast("long").alias("copies"))
+    met = at.join(shared.where(F.col("texts") < LARGE), "path").select("node", "_key", "path", *alone)
+    crowded = at.join(shared.where(F.col("texts") >= LARGE), "path").select("_key").distinct()
+    seeds = np.random.default_rng(6).integers(0, 2**64, (runs_for(recall, similarity, DEEPER), DEEPER), np.uint64)
+    deeper, shared = _buckets(_walked(rows.join(crowded, "_key", "left_semi"), seeds, n))
+    met = met.unionByName(_in_blocks(deeper.join(shared, "path")).withColumn("copies", alone[1]))
+
+    def told(held: list[tuple]) -> list[tuple[int, int]]:
+        return [(min(x), max(x)) for x in Bucket(similarity).links([(node, tokens) for node, _, _, tokens in held])]
+
+    return _compared(rows, met, n, told).distinct()
 
-    sent = pa.schema([("path", pa.int64()), ("far", pa.int64()), ("node", pa.int64()), ("tokens", pa.binary())])
-    sets = rows.join(wanted, "_key").mapInArrow(send, "path long, far long, node long, tokens binary")
-    return sets.repartition("path").sortWithinPartitions("path", "far", "node").mapInArrow(compare, "a long, b long").distinct()
+
+def similar_counts(rows: DataFrame, members: DataFrame, similarity: float, n: int) -> DataFrame:
+    """``node, others``: the copies of all texts of its group that each is similar to."""
+
+    def told(held: list[tuple]) -> list[tuple[int, int]]:
+        nodes, sides, copies, sets = zip(*held, strict=True)
+        return [*zip(nodes, Bucket(similarity).counts(list(sets), np.array(copies), np.array(sides)).tolist(), strict=True)]
+
+    found = _compared(rows, _in_blocks(members, "copies"), n, told)
+    return found.groupBy(F.col("a").alias("node")).agg(F.sum("b").alias("others"))
+
+
+def _grouped(rows: DataFrame, n: int, similarity: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The walked rows, and ``node, first, copies, group`` of each set."""
+    spark = rows.sparkSession
+    recall = (1 + recall) / 2  # a pair can be missed in small buckets or in large ones
+    seeds = np.random.default_rng(5).integers(0, 2**64, (runs_for(recall, similarity), DEPTH), np.uint64)
+    walked = _walked(rows, seeds, n)
+    similar_links(rows, walked, similarity, recall, n).write.parquet(folder := work_dir(spark, "similar"))
+    links = spark.read.schema("a long, b long").parquet(folder)
+    nodes = walked.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("_key").alias("first"))
+    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return walked, nodes.join(groups, nodes["node"] == groups["id"], "left").select("node", "first", "copies", F.col("component").alias("group"))
 
 
 def similar_documents(
@@ -214,26 +272,17 @@ def similar_documents(
 ) -> DataFrame:
     """One row per document: ``class_id``, the smallest key of its group, and ``n_links``.
 
-    ``n_links`` counts the documents at the other end of the links found, copies included.
+    ``n_links`` counts the documents of the group that it is similar to, copies included.
     """
-    spark = documents.sparkSession
     rows = _texts(documents, key, text)
-    seeds = np.random.default_rng(5).integers(0, 2**64, (runs_for(recall, similarity), DEPTH + FURTHER), np.uint64)
-    _walked(rows, seeds, n).write.parquet(folder := work_dir(spark, "similar"))
-    walked = spark.read.schema("_key long, node long, near array<long>, far array<long>").parquet(folder)
-    similar_links(walked, rows, similarity, n).write.parquet(folder := work_dir(spark, "similar"))
-    links = spark.read.schema("a long, b long").parquet(folder)
-    nodes = walked.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("_key").alias("first"))
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = ends.join(nodes, ends["b"] == nodes["node"]).groupBy("a").agg(F.sum("copies").alias("others"))
-    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    walked, nodes = _grouped(rows, n, similarity, recall)
+    groups = nodes.where("group is not null").groupBy("group").agg(F.min("first").alias("least"), F.count("*").alias("texts"))
+    members = nodes.join(groups, "group").select("node", F.col("first").alias("_key"), F.col("group").alias("path"), "texts", "copies")
     known = (
-        nodes.join(groups, nodes["node"] == groups["id"], "left")
-        .join(linked, nodes["node"] == linked["a"], "left")
-        .select("node", "first", "component", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+        nodes.join(groups, "group", "left")
+        .join(similar_counts(rows, members, similarity, n), "node", "left")
+        .select("node", F.coalesce("least", "first").alias("class_id"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     )
-    smallest = known.where("component is not null").groupBy("component").agg(F.min("first").alias("least"))
-    known = known.join(smallest, "component", "left").select("node", F.coalesce("least", "first").alias("class_id"), "n_links")
     unmarked = lambda c: F.nullif(F.col(c), F.lit(NULL_KEY))
     return walked.select("_key", "node").join(known, "node", "left").select(
         unmarked("_key").alias(key),

@@ -82,6 +82,15 @@ def test_large_group_stays_connected():
     assert 900 not in {x for link in links for x in link}
 
 
+def test_large_groups_are_linked_and_counted_in_full(spark, monkeypatch):
+    base = prose(70, 300).split()
+    texts = [(i, " ".join([*base, f"end{i}"]), "a") for i in range(90)] + [(200 + i, prose(200 + i, 60), "a") for i in range(5)]
+    monkeypatch.setattr(similar, "LARGE", 20)
+    monkeypatch.setattr(similar, "BLOCK", 25)
+    found = {tuple(r) for r in similar.similar_documents(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert found == {(i, 0, 89) for i in range(90)} | {(200 + i, 200 + i, 0) for i in range(5)}
+
+
 def test_leaked_items_are_found(spark, docs, none):
     items = [(1, prose(3, 120)[200:420]), (2, prose(777, 40)), (3, None), (4, "so"), (5, prose(50, 6000)[30_000:30_300])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
