@@ -291,8 +291,23 @@ def similar_documents(
     )
 
 
-def one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", **how: float) -> DataFrame:
-    """The documents, all columns, with only the first of each group of near duplicates."""
-    groups = similar_documents(documents, key, text, **how)
-    dropped = groups.where(F.col("class_id") != F.col(key)).select(F.col(key).alias("_dropped"))
-    return documents.join(dropped, F.col(f"`{key}`") == F.col("_dropped"), "left_anti")
+def one_of_each(
+    documents: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    n: int = WORDS,
+    similarity: float = SIMILARITY,
+    recall: float = RECALL,
+) -> DataFrame:
+    """The documents, all columns, with exactly one row of each group of near duplicates: that with the smallest key."""
+    walked, nodes = _grouped(_texts(documents, key, text), n, similarity, recall)
+    of = walked.join(nodes.select("node", F.coalesce("group", "node").alias("group")), "node").select("_key", "_row", "group")
+    kept = of.groupBy("group").agg(F.min(F.struct("_key", "_row")).alias("kept"))
+    dropped = of.join(kept, "group").where(F.struct("_key", "_row") != F.col("kept")).select("_key", "_row").distinct()
+    marked = documents.withColumns({"_key": _key_of(key), "_row": F.xxhash64(F.col(f"`{text}`").cast("string"))})
+    left = marked.join(dropped, ["_key", "_row"], "left_anti")
+    twice = walked.where("node is not null").groupBy("_key", "_row").count().where("count > 1").select("_key", "_row")
+    if not twice.isEmpty():
+        once = left.join(twice, ["_key", "_row"], "left_semi").dropDuplicates(["_key", "_row"])
+        left = left.join(twice, ["_key", "_row"], "left_anti").unionByName(once)
+    return left.select(*(F.col(f"`{c}`") for c in documents.columns))

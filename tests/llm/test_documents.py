@@ -91,6 +91,13 @@ def test_large_groups_are_linked_and_counted_in_full(spark, monkeypatch):
     assert found == {(i, 0, 89) for i in range(90)} | {(200 + i, 200 + i, 0) for i in range(5)}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c, d = (prose(i, 80) for i in range(80, 84))
+    texts = [(None, a, "x"), (1, a, "x"), (2, a + " more", "x"), (3, b, "x"), (3, b, "x"), (4, c, "x"), (5, c, "x"), (5, d, "x"), (6, None, "x")]
+    kept = similar.one_of_each(spark.createDataFrame(texts, SCHEMA)).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([texts[i] for i in (0, 3, 5, 7, 8)], SCHEMA).collect()))
+
+
 def test_leaked_items_are_found(spark, docs, none):
     items = [(1, prose(3, 120)[200:420]), (2, prose(777, 40)), (3, None), (4, "so"), (5, prose(50, 6000)[30_000:30_300])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
