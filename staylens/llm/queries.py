@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import html_text, leaks, license_scan, pieces, quality, repeats, similar, token_files, url_filter, warc
+from staylens.llm import (
+    filter_audit,
+    html_text,
+    infill,
+    leaks,
+    license_scan,
+    pieces,
+    quality,
+    repeats,
+    similar,
+    token_files,
+    url_filter,
+    warc,
+)
 from staylens.session import work_dir
 from staylens.sources.tables import read_table
 
@@ -75,3 +88,21 @@ def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.with_pieces(documents, model).withColumn("n_ids", F.size("ids"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each language, in every order in which they can run."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit(filter_audit.failure_counts(documents, labels))
+
+
+def document_infill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, given by its digest and that of the text restored from it."""
+    made = infill.infilled(read_table(spark, data_dir, "documents"))
+    return made.select(
+        *("doc_id", "n", "form"),
+        F.col("prefix_characters").alias("prefix_chars"),
+        F.col("middle_characters").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
