@@ -16,6 +16,7 @@ from staylens.llm import (
     infill,
     leaks,
     license_scan,
+    personal_data,
     pieces,
     quality,
     repeats,
@@ -106,3 +107,14 @@ def document_infill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where."""
+    base = F.filter("spans", lambda c: c["base"])
+    return personal_data.personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(personal_data.counted(base, kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
