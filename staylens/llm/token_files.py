@@ -31,8 +31,10 @@ from tokenizers import Tokenizer
 from staylens.llm.shards import commit, filesystem, in_shards, one_task_each, temporary_name
 
 SHARD_BYTES = 64 << 20
-#: Words that a task remembers before it starts anew, and bytes encoded at once.
-MAX_WORDS, MAX_BYTES = 500_000, 4 << 20
+#: Words, and words without the signs after them, that a task remembers before it starts anew.
+MAX_WORDS, MAX_STEMS = 700_000, 1_500_000
+#: Bytes encoded at once.
+MAX_BYTES = 2 << 20
 NULL_KEY = -(2**63)
 
 
@@ -75,10 +77,7 @@ class WordEncoder:
         self.tokenizer, self.end = tokenizer, end
         lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         self.plain = bytes.lower if lower else bytes
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.stems = _Memory([self.end]), _Memory([])
+        self.words, self.stems = _Memory([end]), _Memory([])
 
     def parts(self, word: bytes) -> tuple[bytes, bytes]:
         if b"<" in word:  # may be a special token, which counts as it is written
@@ -92,8 +91,10 @@ class WordEncoder:
 
         The text ``b"\\n"`` stands for the end id, number 0.
         """
-        if len(self.words) > MAX_WORDS:
-            self.forget()
+        if len(self.words) > MAX_WORDS:  # cheap to build again from the stems
+            self.words = _Memory([self.end])
+        if len(self.stems) > MAX_STEMS:
+            self.stems = _Memory([])
         at, new = self.words.numbered([w for text in texts for w in ([text] if text == b"\n" else text.split())])
         if new:
             pairs, unseen = self.stems.numbered([part for word in new for part in self.parts(word)])
