@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the weather queries; see :mod:`common_sql`."""
 
-from staylens.plans.common_sql import WEATHER_DECODED_CTE, WEATHER_TABLE_CTE, with_ctes
+from staylens.plans.common_sql import BOOKINGS_MARKED_CTE, WEATHER_DECODED_CTE, WEATHER_TABLE_CTE, with_ctes
 
 WEATHER_MESSAGE_DECODE_SQL = with_ctes(WEATHER_DECODED_CTE) + """
 SELECT partition, "offset", hotel_id, wthr_date, avg_temp, reason IS NULL AS is_valid, raw
@@ -64,8 +64,8 @@ FROM r a JOIN r b ON a.hotel_id = b.hotel_id AND b.day BETWEEN a.day - 6 AND a.d
 GROUP BY a.hotel_id, a.day, a.avg_temp
 """
 
-WARM_DAY_STREAKS_SQL = with_ctes(WEATHER_TABLE_CTE) + r"""
-, w AS (
+_WARM_RUNS_CTE = r"""
+w AS (
   SELECT hotel_id, TRY_CAST(wthr_date AS DATE) AS day FROM weather_table
   WHERE regexp_full_match(wthr_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(wthr_date AS DATE) IS NOT NULL
     AND avg_temp > 0 AND NOT isnan(avg_temp)
@@ -83,6 +83,9 @@ runs AS (
   FROM s JOIN e ON s.hotel_id = e.hotel_id AND e.end_day >= s.start_day
   GROUP BY s.hotel_id, s.start_day
 )
+"""
+
+WARM_DAY_STREAKS_SQL = with_ctes(WEATHER_TABLE_CTE, _WARM_RUNS_CTE) + """
 SELECT hotel_id,
        CAST(max(end_day - start_day + 1) AS INTEGER) AS longest,
        arg_min(start_day, (-(end_day - start_day), start_day)) AS start_day,
@@ -90,6 +93,13 @@ SELECT hotel_id,
 FROM runs GROUP BY hotel_id
 """
 
+STAYS_IN_WARM_SPELLS_SQL = with_ctes(WEATHER_TABLE_CTE, _WARM_RUNS_CTE, BOOKINGS_MARKED_CTE.replace("FROM bookings\n", "FROM (SELECT DISTINCT * FROM bookings)\n")) + """
+SELECT b.id, b.hotel_key AS hotel_id, b.check_in, b.check_out, r.start_day AS spell_start, r.end_day AS spell_end,
+       CAST(len(list_filter(range(0, b.nights), lambda n: b.check_in + CAST(n AS INTEGER) BETWEEN r.start_day AND r.end_day)) AS INTEGER) AS warm_days
+FROM bookings_marked b JOIN runs r ON b.hotel_key = r.hotel_id AND r.start_day < b.check_out AND r.end_day >= b.check_in
+WHERE b.year = 2016 AND b.nights BETWEEN 1 AND 30
+"""
+
 WEATHER_ANOMALIES_SQL = with_ctes(WEATHER_TABLE_CTE) + r"""
 , r AS (
   SELECT hotel_id, TRY_CAST(wthr_date AS DATE) AS day, avg_temp FROM weather_table
