@@ -76,6 +76,15 @@ SELECT topic, partition, "offset", decode(value) AS text,
 FROM m
 """
 
+TOPIC_REPLAY_SQL = """
+WITH m AS (
+  SELECT *, timestamp >= TIMESTAMPTZ '2016-01-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2017-01-01 00:00:00+00' AS in_time
+  FROM (SELECT * FROM hotel_messages UNION ALL SELECT * FROM weather_messages)
+),
+s AS (SELECT topic, partition, min("offset") AS a, max("offset") AS b FROM m WHERE in_time GROUP BY ALL)
+SELECT topic, partition, "offset", timestamp, decode(value) AS text, in_time FROM m JOIN s USING (topic, partition) WHERE "offset" BETWEEN a AND b
+"""
+
 TOPIC_OFFSETS_SQL = """
 WITH m AS (SELECT * FROM hotel_messages UNION ALL SELECT * FROM weather_messages)
 SELECT topic, partition, count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
