@@ -3,11 +3,12 @@
 Rules on the single text (its words, symbols, repeated lines and repeated word
 triples) are followed by a count over the whole corpus: lines are normalised and
 hashed, and each host's lines are counted by the distinct documents that hold them.
-Lines above the limit are boilerplate.  They are removed, and documents with
-nearly nothing else are rejected.
+Lines in more than a share of the host's documents are boilerplate.  They are removed,
+and documents with nearly nothing else are rejected.
 
-Copies of one article are no sign of boilerplate: documents of the same shape (as
-many lines, and a length within a few hundredths) count once.
+Copies of one article also share their lines, but nothing else stands beside them.  So
+only documents that are mostly their own count as evidence against a line: a footer in
+many articles goes, while the copies of an article keep their text.
 
 Results for odd input: a null or empty text has no words and is rejected; a null
 host is a host of its own; rows with the same key, text and host get the same
@@ -24,8 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents of different shape that may share a line on one host.
-MAX_SHAPES = 30
+from staylens.session import checkpoint_dir
+
+#: Share of a host's documents, and number of documents, from which a line in them is boilerplate.
+MIN_SHARE, MIN_DOCUMENTS = 0.1, 10
+#: Share of a document's characters in frequent lines up to which it is mostly its own.
+MAX_SHARED = 0.5
 #: Share of a text's characters that must be left without boilerplate lines.
 MIN_LEFT = 0.1
 MIN_WORDS = 50
@@ -84,39 +89,51 @@ def _normalised(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
-def _rows(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
+def _rows(documents: DataFrame, key: str, text: str, host: str, *more: Column) -> DataFrame:
     return documents.select(
+        *more,
         F.col(f"`{key}`").alias("_key"),
         F.col(f"`{host}`").cast("string").alias("_host"),
         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("_text"),
     ).withColumn("_row", F.xxhash64("_text", "_host"))
 
 
-def boilerplate(rows: DataFrame, max_shapes: int = MAX_SHAPES) -> DataFrame:
-    """The boilerplate lines of each row that has any: ``_key, _row, line, chars``."""
-    split = F.split("_text", "\n", -1)
+def boilerplate(rows: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """The boilerplate lines of each row that has any: ``_key, _row, at, line, chars``.
+
+    Only lines in at least ``MIN_DOCUMENTS`` documents meet the sizes of the hosts, so a
+    host with a third of all documents sends few rows there.
+    """
+    checkpoint_dir(rows.sparkSession)
     lines = (
-        rows.select(
-            "_key",
-            "_row",
-            "_host",
-            F.xxhash64(F.size(split), F.round(F.log(F.length("_text") + F.lit(1)) * F.lit(25))).alias("shape"),
-            F.explode(split).alias("text"),
-        )
+        rows.select("_key", "_row", "_host", F.length("_text").alias("whole"), F.posexplode(F.split("_text", "\n", -1)).alias("at", "text"))
         .where(F.trim("text") != "")
-        .select("_key", "_row", "_host", "shape", _normalised(F.col("text")).alias("line"), F.length("text").alias("chars"))
+        .select("_key", "_row", "_host", "whole", "at", _normalised(F.col("text")).alias("line"), F.length("text").alias("chars"))
     )
+    hosts = rows.groupBy(F.col("_host").alias("of")).agg((F.count("*") * min_share).alias("limit"))
     frequent = (
-        lines.groupBy("_host", "line", "shape")
+        lines.groupBy("_host", "line", "_row")  # copies of a text count once
         .agg(F.lit(1).alias("one"))
         .groupBy("_host", "line")
-        .agg(F.count("one").alias("shapes"))
-        .where(F.col("shapes") > max_shapes)
-        .select(F.col("_host").alias("at"), F.col("line").alias("found"))
+        .agg(F.count("one").alias("documents"))
+        .where(F.col("documents") >= MIN_DOCUMENTS)
+        .join(hosts, F.col("_host").eqNullSafe(F.col("of")) & (F.col("documents") >= F.col("limit")))
+        .select(F.col("_host").alias("on"), F.col("line").alias("found"), "limit")
+    )
+    same = F.col("_host").eqNullSafe(F.col("on")) & (F.col("line") == F.col("found"))
+    held = lines.join(frequent, same).drop("on", "found").dropDuplicates(["_key", "_row", "at"]).checkpoint()
+    own = (
+        held.groupBy("_key", "_row", "_host", "whole")
+        .agg(F.sum("chars").alias("shared"), F.collect_set(F.struct("line", "limit")).alias("lines"))
+        .where(F.col("shared") <= MAX_SHARED * F.col("whole"))
+        .select("_host", "_row", F.inline("lines"))
     )
-    return lines.join(frequent, F.col("_host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("found"))).select(
-        "_key", "_row", "line", "chars"
+    against = (
+        own.groupBy(F.col("_host").alias("on"), F.col("line").alias("found"), "limit")
+        .agg(F.count_distinct("_row").alias("documents"))
+        .where((F.col("documents") >= F.col("limit")) & (F.col("documents") >= MIN_DOCUMENTS))
     )
+    return held.join(against, same).select("_key", "_row", "at", "line", "chars")
 
 
 def judge_documents(
@@ -124,15 +141,13 @@ def judge_documents(
     key: str = "doc_id",
     text: str = "text",
     host: str = "source",
-    max_shapes: int = MAX_SHAPES,
+    min_share: float = MIN_SHARE,
     min_left: float = MIN_LEFT,
 ) -> DataFrame:
     """One row per document: measures, ``base_failed`` and ``kept``."""
     rows = _rows(documents, key, text, host)
     lost = (
-        boilerplate(rows, max_shapes)
-        .groupBy("_key", "_row", "line")  # a row that is there twice counts once
-        .agg(F.max("chars").alias("chars"))
+        boilerplate(rows, min_share)
         .groupBy(F.col("_key").alias("of"), F.col("_row").alias("of_row"))
         .agg(F.sum("chars").alias("lost"))
     )
@@ -156,37 +171,35 @@ def clean_documents(
     key: str = "doc_id",
     text: str = "text",
     host: str = "source",
-    max_shapes: int = MAX_SHAPES,
+    min_share: float = MIN_SHARE,
     min_left: float = MIN_LEFT,
 ) -> DataFrame:
     """The documents that pass, all columns, without their boilerplate lines."""
     rows = _rows(documents, key, text, host)
     found = (
-        boilerplate(rows, max_shapes)
+        boilerplate(rows, min_share)
         .groupBy(F.col("_key").alias("_of"), F.col("_row").alias("_of_row"))
         .agg(F.collect_set("line").alias("_lines"))
     )
-    whole = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    joined = documents.withColumn("_row", F.xxhash64(whole, F.col(f"`{host}`").cast("string"))).join(
-        found, F.col(f"`{key}`").eqNullSafe(F.col("_of")) & (F.col("_row") == F.col("_of_row")), "left"
+    joined = _rows(documents, key, text, host, F.struct("*").alias("document")).join(
+        found, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_row") == F.col("_of_row")), "left"
     )
     left = F.array_join(
-        F.filter(F.split(whole, "\n", -1), lambda x: ~F.array_contains("_lines", _normalised(x)) | (F.trim(x) == "")), "\n"
+        F.filter(F.split("_text", "\n", -1), lambda x: ~F.array_contains("_lines", _normalised(x)) | (F.trim(x) == "")), "\n"
     )
-    names = documents.columns
+    names, at = documents.columns, documents.columns.index(text)
 
     def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for before, after in zip(batch.column(len(names)), batch.column(names.index(text)), strict=True):
+            columns = batch.column(0).flatten()
+            columns[at], keep = batch.column(1), []
+            for before, after in zip(batch.column(2), batch.column(1), strict=True):
                 n_words, chars, _, _, repeated = measure(before.as_py())
-                rest = len(after.as_py() or "") if before.as_py() != after.as_py() else chars
+                rest = len(after.as_py()) if before.as_py() != after.as_py() else chars
                 keep.append(
                     n_words >= MIN_WORDS and 100 * repeated <= MAX_REPEATED_PERCENT * n_words and rest >= min_left * chars
                 )
-            yield batch.filter(pa.array(keep, pa.bool_())).select(names)
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
 
-    cleaned = F.when(F.col("_lines").isNull(), whole).otherwise(left)
-    return joined.select(
-        *(cleaned.alias(n) if n == text else F.col(f"`{n}`") for n in names), whole.alias("_whole")
-    ).mapInArrow(passes, documents.schema)
+    cleaned = F.when(F.col("_lines").isNull(), F.col("_text")).otherwise(left)
+    return joined.select("document", cleaned.alias("cleaned"), "_text").mapInArrow(passes, documents.schema)
