@@ -14,6 +14,7 @@ columns of the input other than the html column are returned unchanged.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,9 +46,11 @@ NAMED_LEFT_OUT = re.compile(
     r"(?:ads?|adverts?|advertisements?|adsense|adbox|adslot|sponsor(?:ed)?|promos?|promotion|banner|cookies?|consent|gdpr|notices?"
     r"|alerts?|popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|header|comments?"
     r"|commentlist|disqus|respond|replies|share|sharing|social|related|recommended|newsletter|subscribe|signup|login"
-    r"|widget|pagination|pager|toolbar|skip-link)(?:[-_][\w-]+)?(?=\s|$)",
+    r"|pagination|pager|toolbar|skip-link)(?:[-_][\w-]+)?(?=\s|$)",
     re.I,
 )
+#: Page builders also name their main content so.
+NAMED_WIDGET = re.compile(r"(?:^|[\s_-])widget(?=[\s_-]|$)", re.I)
 #: Names of parts in which an article is not the page's own: reader comments and teasers.
 NAMED_OTHERS = re.compile(
     r"(?:^|[\s_-])(?:comments?|commentlist|disqus|respond|replies|related|recommended)(?=[\s_-]|$)", re.I
@@ -67,10 +70,15 @@ ENDS = {
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, link characters, region)`` for each block of text."""
+    """Collects ``(text, tags, link characters, region)`` for each block of text.
 
-    def __init__(self) -> None:
+    With ``all_named``, class names leave nothing out, and main content counts wherever it
+    stands: for pages that would be empty otherwise.
+    """
+
+    def __init__(self, all_named: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.all_named = all_named
         self.lines: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, str, int]] = []  # tag, why its text is left out, region
         self.why, self.region, self.regions = "", 0, 0
@@ -81,7 +89,9 @@ class _Lines(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.lines.append((text, self.tags, self.linked, self.region))
+                block = next((tag for tag, _, _ in reversed(self.open) if tag not in INLINE), "")
+                # a paragraph that is one link is text, not a menu
+                self.lines.append((text, self.tags, 0 if block == "p" else self.linked, self.region))
                 self.tags = 0
             self.parts, self.linked = [], 0
 
@@ -123,11 +133,11 @@ class _Lines(HTMLParser):
                 names = f"{named.get('class') or ''} {named.get('id') or ''}"
                 if role in ROLES_LEFT_OUT:
                     why = "role" if why in WEAK else why
-                elif tag not in HEADINGS and NAMED_LEFT_OUT.search(names):
+                elif tag not in HEADINGS and not self.all_named and (NAMED_LEFT_OUT.search(names) or not region and NAMED_WIDGET.search(names)):
                     why = "others" if why in WEAK and NAMED_OTHERS.search(names) else why or "named"
         if main:
             # some sites wrap the whole page in one form, or name a wrapper after the sidebar beside the content
-            if why in ("form", "named") or why == "others" and "main" in (tag, role):
+            if why in ("form", "named") or why == "others" and "main" in (tag, role) or self.all_named and why != "hidden":
                 why = ""
             if not region and not why:
                 self.regions += 1
@@ -182,6 +192,19 @@ def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratios, kernel)[reach:-reach] / share
 
 
+def _read(html: str, all_named: bool = False) -> _Lines:
+    page = _Lines(all_named)
+    try:
+        page.feed(html)
+        page.close()
+    except AssertionError:  # a malformed declaration stops the parser; what follows it is read as text
+        page = _Lines(all_named)
+        page.feed(re.sub(r"<!\[?[^>]*>?", " ", html))
+        page.close()
+    page.end_line()
+    return page
+
+
 def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> str:
     """The main text of one page: blocks in page order, joined by one space.
 
@@ -189,25 +212,22 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
     """
     if not html:
         return ""
-    page = _Lines()
-    try:
-        page.feed(html)
-        page.close()
-    except AssertionError:  # a malformed declaration stops the parser; what follows it is read as text
-        rest = _Lines()
-        rest.feed(re.sub(r"<!\[?[^>]*>?", " ", html))
-        rest.close()
-        page = rest
-    page.end_line()
+    page = _read(html)
+    if not page.lines:
+        page = _read(html, all_named=True)
     if not page.lines:
         return ""
     ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in page.lines])
     smooth = _smoothed(ratios, sigma)
     core = smooth >= min(threshold * smooth.std(), smooth.max())
     if page.regions and any(region for *_, region in page.lines):
-        inside = {region for on, (*_, region) in zip(core, page.lines, strict=True) if on and region}
-        inside = inside or {region for *_, region in page.lines if region}
-        return " ".join(text for text, _, _, region in page.lines if region in inside)
+        chosen, sizes = set(), Counter()
+        for on, (text, _, linked, region) in zip(core, page.lines, strict=True):
+            sizes[region] += len(text) - 2 * linked
+            if on:
+                chosen.add(region)
+        chosen |= {region for region, size in sizes.items() if size >= 0}  # not mostly links
+        return " ".join(text for text, _, _, region in page.lines if region and region in chosen)
     return " ".join(
         text for on, (text, _, linked, _) in zip(core, page.lines, strict=True) if on or 2 * linked <= len(text)
     )

@@ -10,11 +10,13 @@ Scores are shares: an item's score for its own text is 1, so one threshold serve
 and long items.  The last line or sentence of an item counts as its answer.
 
 Items below ``MIN_WORDS`` words are searched as exact word sequences; one of a single
-common word is found wherever that word stands.  In scripts without spaces every
-character is a word.
+common word is found wherever that word stands.  Such finds are reported, but they cost
+a document its place only if few documents hold the item.  In scripts without spaces
+every character is a word.
 
-Results for odd input: null and empty texts, and items without any word, leak nothing; repeated items are each reported; repeated
-documents each report their items; empty tables give an empty result.
+Results for odd input: null and empty texts, and items without any word, leak nothing;
+repeated items are each reported; repeated documents each report their items; empty
+tables give an empty result.
 """
 
 from __future__ import annotations
@@ -30,14 +32,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import checkpoint_dir
+
 K1, B = 1.2, 0.75
 THRESHOLD, OVERLAP = 0.6, 0.6
 MIN_WORDS, BLOCK = 5, 4
+#: Share of documents up to which a short item in them counts as a leak, not as a common phrase.
+MAX_SHORT_SHARE = 0.001
 #: Items in one index, which every executor gets a copy of; more items make more indexes.
 MAX_ITEMS = 2_000
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-
-
 #: Blanks and punctuation outside ASCII.
 _SIGNS = re.compile("[\u00a0\u00a1\u00ab\u00b7\u00bb\u00bf\u2000-\u200b\u2010-\u206f\u3000-\u3003\u3008-\u301f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 #: Thai to Myanmar, Khmer, kana, Bopomofo and Han: scripts without spaces between words.
@@ -118,13 +122,13 @@ class Index:
         scores = np.bincount(self.item[at], self.impact[at])
         return {int(i): float(scores[i]) for i in np.flatnonzero(scores >= THRESHOLD)}
 
-    def leaks(self, text: str) -> Iterator[tuple[int, float, float, float]]:
-        """Item key, score and the shares of question and answer for each item in a text."""
+    def leaks(self, text: str) -> Iterator[tuple[int, float, float, float, bool]]:
+        """Item key, score, shares of question and answer, and whether it is short, for each item in a text."""
         words = words_of(text)
         if self.short:
             starts = [at for at, word in enumerate(words) if word in self.first_words]
             for run in {tuple(words[at : at + n]) for at in starts for n in self.short_sizes} & self.short.keys():
-                yield from ((key, 1.0, 1.0, 1.0) for key in self.short[run])
+                yield from ((key, 1.0, 1.0, 1.0, True) for key in self.short[run])
         if not words or not self.items:
             return
         ids = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
@@ -154,7 +158,7 @@ class Index:
                 if min(shares) >= OVERLAP:
                     found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
         for item, values in found.items():
-            yield self.items[item][0], *values
+            yield self.items[item][0], *values, False
 
 
 def _slices(items: Iterable, size: int) -> Iterator[list]:
@@ -172,11 +176,11 @@ def benchmark_leaks(
     item_text: str = "text",
     max_items: int = MAX_ITEMS,
 ) -> DataFrame:
-    """A row for each document and item found in it: score and shares of question and answer."""
+    """A row for each document and item found in it: score, shares of question and answer, and whether the item is ``short``."""
     rows = documents.select(F.col(f"`{key}`").cast("long"), F.col(f"`{text}`").cast("string").alias("_text"))
     items = benchmark.select(F.col(f"`{item}`").cast("long"), F.col(f"`{item_text}`").cast("string")).toLocalIterator()
-    names = [key, item, "score", "question_share", "answer_share"]
-    schema = pa.schema([*((n, pa.int64()) for n in names[:2]), *((n, pa.float64()) for n in names[2:])])
+    names = [key, item, "score", "question_share", "answer_share", "short"]
+    schema = pa.schema([*((n, pa.int64()) for n in names[:2]), *((n, pa.float64()) for n in names[2:5]), (names[5], pa.bool_())])
 
     def searched(part: list[tuple[int, str]]) -> DataFrame:
         index = rows.sparkSession.sparkContext.broadcast(Index(part))
@@ -186,13 +190,27 @@ def benchmark_leaks(
                 found = [(doc.as_py(), *leak) for doc, value in zip(*batch.columns, strict=True) for leak in index.value.leaks(value.as_py() or "")]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], f.type) for i, f in enumerate(schema)], schema=schema)
 
-        return rows.mapInArrow(search, f"`{key}` long, `{item}` long, score double, question_share double, answer_share double")
+        return rows.mapInArrow(search, f"`{key}` long, `{item}` long, score double, question_share double, answer_share double, short boolean")
 
     parts = [searched([tuple(r) for r in part]) for part in _slices(items, max_items)] or [searched([])]
     return reduce(DataFrame.unionByName, parts)
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, all columns, in which no benchmark item was found."""
-    leaked = benchmark_leaks(documents, benchmark, key, text).select(F.col(key).alias("_leaked")).distinct()
+def without_leaks(
+    documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", max_short_share: float = MAX_SHORT_SHARE
+) -> DataFrame:
+    """The documents, all columns, in which no benchmark item was found.
+
+    An item of fewer than ``MIN_WORDS`` words that more than ``max_short_share`` of all
+    documents hold (and more than one) is a common phrase and drops none of them.
+    """
+    checkpoint_dir(documents.sparkSession)
+    found = benchmark_leaks(documents, benchmark, key, text).select(F.col(f"`{key}`").alias("_leaked"), "item_id", "short").checkpoint()
+    common = (
+        found.where("short")
+        .groupBy(F.col("item_id").alias("_common"))
+        .agg(F.count_distinct("_leaked").alias("n"))
+        .where(F.col("n") > max(1, max_short_share * documents.count()))
+    )
+    leaked = found.join(common, F.col("short") & F.col("item_id").eqNullSafe(F.col("_common")), "left_anti").select("_leaked").distinct()
     return documents.join(leaked, F.col(f"`{key}`").eqNullSafe(F.col("_leaked")), "left_anti")

@@ -107,6 +107,14 @@ def test_leaked_items_are_found(spark, docs, none):
     assert leaks.benchmark_leaks(none, benchmark.limit(0)).count() == 0
 
 
+def test_common_short_items_drop_no_documents(spark):
+    texts = [(i, prose(i, 60) + " the end", "a") for i in range(30)] + [(40, prose(40, 60) + " rare zebra", "a"), (None, "x", None)]
+    benchmark = spark.createDataFrame([(1, "the"), (2, "Rare zebra?"), (3, "the end")], "item_id long, text string")
+    frame = spark.createDataFrame(texts, SCHEMA)
+    assert leaks.benchmark_leaks(frame, benchmark).count() == 61
+    assert {r.doc_id for r in leaks.without_leaks(frame, benchmark).collect()} == {*range(30), None}
+
+
 def test_item_is_found_before_a_passage_of_its_scattered_words():
     item = "which of the two is it that we see at the end of it all"
     filler = " ".join(f"x{i}" for i in range(400))

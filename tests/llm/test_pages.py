@@ -24,6 +24,11 @@ SCHEMA = "page_id long, url string, html string, text string"
         ("<![odd x]><p>kept", "kept"),
         ("<div class='content-sidebar-wrap'><main><p>One.</main><aside class='sidebar'><article>x</article></aside></div>", "One."),
         ("<div class='page-with-sidebar'><article><p>One.</article><div id='comments'><article>hi</article></div></div>", "One."),
+        ("<main><h1>T</h1><div class='elementor-widget'><p>One.</p></div></main>", "T One."),
+        ("<div class='sidebar-layout'><p>All there is.</p></div>", "All there is."),
+        ("<nav><a href='/'>Home</a><article><p>One.</p></article>", "One."),
+        ("<article><p>" + "Long text. " * 40 + "</article><article><p>Short.</p></article>", "Long text. " * 40 + "Short."),
+        ("<body><p>" + "Long text. " * 40 + "<p><a href='/x'>See the report</a><ul><li><a>Home</a></ul>", "Long text. " * 40 + "See the report"),
         ("<main><h2 class='section-header'>T</h2><p>One.</main>", "T One."),
     ],
 )
