@@ -6,10 +6,16 @@ a half-written one and a crashed write is simply written again.  A report
 writes its whole result as each version; an upsert writes only the rows that
 one batch brought (see :mod:`staylens.operators.upsert`).  Old versions are left
 in place; nothing is deleted.
+
+Writers that run at the same time need numbers that differ: :func:`new_version` makes them
+from the time and chance, since not every file system lets only one of two writers create a file.
 """
 
 from __future__ import annotations
 
+import secrets
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,6 +53,24 @@ def next_version(spark: SparkSession, root: str) -> int:
     return (latest_version(spark, root) or 0) + 1
 
 
+def new_version(spark: SparkSession, root: str) -> int:
+    """A number after the newest committed version that no other writer has."""
+    return max(time.time_ns() // 1_000_000 << 20, next_version(spark, root)) + secrets.randbelow(1 << 20)
+
+
+def announce_merge(spark: SparkSession, root: str, version: int) -> None:
+    """Say that the versions up to this one are about to be merged."""
+    fs, p, _ = _fs(spark, version_path(f"{root.rstrip('/')}/_merging", version, "merged"))
+    fs.create(p, True).close()
+
+
+def last_merge(spark: SparkSession, root: str) -> int:
+    """The last version of any merge that has been announced, whether or not it is written; 0 if none."""
+    fs, p, _ = _fs(spark, f"{root.rstrip('/')}/_merging")
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n.split("=", 1)[1]) for n in names), default=0)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is stored as a folder of files."""
     fs, p, _ = _fs(spark, path)

@@ -93,6 +93,16 @@ SELECT hotel_id,
 FROM runs GROUP BY hotel_id
 """
 
+PARALLEL_WEATHER_LOAD_SQL = with_ctes(WEATHER_DECODED_CTE) + """
+, last AS (
+  SELECT partition FROM weather_checked WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY hotel_id, wthr_date ORDER BY partition DESC, "offset" DESC) = 1
+)
+SELECT partition, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS valid,
+       (SELECT count(*) FROM last WHERE last.partition = w.partition) AS rows_kept
+FROM weather_checked w GROUP BY partition
+"""
+
 STAYS_IN_WARM_SPELLS_SQL = with_ctes(WEATHER_TABLE_CTE, _WARM_RUNS_CTE, BOOKINGS_MARKED_CTE.replace("FROM bookings\n", "FROM (SELECT DISTINCT * FROM bookings)\n")) + """
 SELECT b.id, b.hotel_key AS hotel_id, b.check_in, b.check_out, r.start_day AS spell_start, r.end_day AS spell_end,
        CAST(len(list_filter(range(0, b.nights), lambda n: b.check_in + CAST(n AS INTEGER) BETWEEN r.start_day AND r.end_day)) AS INTEGER) AS warm_days
