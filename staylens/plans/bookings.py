@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -357,3 +359,37 @@ def temperature_booking_correlation(spark: SparkSession, data_dir: str, min_days
     )
     corr = F.when((F.col("vt") > 0) & (F.col("vc") > 0) & ~F.isnan("corr"), F.col("corr"))
     return g.where(F.col("days") >= min_days).select("hotel_id", "days", "checkins", corr.alias("corr"))
+
+
+def booking_pace_report(spark: SparkSession, data_dir: str, as_of: date = date(2017, 1, 1)) -> DataFrame:
+    """Per hotel and coming check-in month: stays booked by ``as_of``, against a year earlier.
+
+    Coming stays check in within a year from ``as_of``.  Last year's checked in within the year
+    before; their months are moved forward by one year.  ``last_booked`` counts those booked by
+    the same day a year earlier, ``last_final`` all of them.
+    """
+    today = F.lit(as_of)
+    year_ago, year_on = F.add_months(today, -12), F.add_months(today, 12)
+    stays = (
+        with_stay(inputs.bookings(spark, data_dir).distinct())
+        .withColumn("booked_at", strict_timestamp("date_time"))
+        .select(hotel_key().alias("hotel_id"), "check_in", "nights", F.to_date("booked_at").alias("booked_on"))
+        .where("nights BETWEEN 1 AND 30 AND hotel_id IS NOT NULL AND booked_on IS NOT NULL")
+        .where((F.col("check_in") >= year_ago) & (F.col("check_in") < year_on))
+    )
+    coming = F.col("check_in") >= today
+    now, then = coming & (F.col("booked_on") < today), ~coming & (F.col("booked_on") < year_ago)
+    first = F.trunc("check_in", "month")
+    month = F.when(coming, first).otherwise(F.add_months(first, 12))
+    nights = lambda kept: F.coalesce(F.sum(F.when(kept, F.col("nights"))), F.lit(0)).cast("bigint")
+    return (
+        stays.groupBy("hotel_id", month.alias("month"))
+        .agg(
+            F.count_if(now).alias("booked"),
+            nights(now).alias("booked_nights"),
+            F.count_if(then).alias("last_booked"),
+            nights(then).alias("last_booked_nights"),
+            F.count_if(~coming).alias("last_final"),
+        )
+        .where("booked + last_final > 0")
+    )

@@ -269,3 +269,23 @@ SELECT user_id, trip_start, trip_end, stays, hotels, nights,
        double_nights
 FROM g JOIN n USING (user_id, trip_start)
 """
+
+BOOKING_PACE_REPORT_SQL = with_ctes(BOOKINGS_MARKED_CTE.replace("FROM bookings\n", "FROM (SELECT DISTINCT * FROM bookings)\n")) + """
+, s AS (
+  SELECT hotel_key, check_in, nights, TRY_CAST(date_time AS TIMESTAMP) AS made,
+         CASE WHEN check_in >= DATE '2017-01-01' AND check_in < DATE '2018-01-01' THEN 'coming'
+              WHEN check_in >= DATE '2016-01-01' AND check_in < DATE '2017-01-01' THEN 'last' END AS part
+  FROM bookings_marked
+  WHERE nights BETWEEN 1 AND 30 AND hotel_key IS NOT NULL AND TRY_CAST(date_time AS TIMESTAMP) IS NOT NULL
+    AND regexp_full_match(date_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+),
+c AS (
+  SELECT hotel_key, make_date(2017, month(check_in), 1) AS month, part = 'coming' AND made < TIMESTAMP '2017-01-01' AS so_far,
+         part = 'last' AND made < TIMESTAMP '2016-01-01' AS early, part = 'last' AS past, nights
+  FROM s WHERE part IS NOT NULL
+)
+SELECT hotel_key AS hotel_id, month, count(*) FILTER (WHERE so_far) AS booked, CAST(coalesce(sum(nights) FILTER (WHERE so_far), 0) AS BIGINT) AS booked_nights,
+       count(*) FILTER (WHERE early) AS last_booked, CAST(coalesce(sum(nights) FILTER (WHERE early), 0) AS BIGINT) AS last_booked_nights,
+       count(*) FILTER (WHERE past) AS last_final
+FROM c GROUP BY ALL HAVING count(*) FILTER (WHERE so_far OR past) > 0
+"""

@@ -28,6 +28,7 @@ CASES = [
     (bookings.cold_checkin_share, bookings_sql.COLD_CHECKIN_SHARE_SQL),
     (bookings.temperature_band_bookings, bookings_sql.TEMPERATURE_BAND_BOOKINGS_SQL),
     (bookings.asof_checkin_weather, bookings_sql.ASOF_CHECKIN_WEATHER_SQL),
+    (bookings.booking_pace_report, bookings_sql.BOOKING_PACE_REPORT_SQL),
     (bookings.guest_trips, bookings_sql.GUEST_TRIPS_SQL),
     (bookings.temperature_booking_correlation, bookings_sql.TEMPERATURE_BOOKING_CORRELATION_SQL),
 ]
