@@ -8,13 +8,18 @@
   without one is read from its beginning;
 * ``endingOffsets``: JSON, the offset of each partition before which to stop; if given, a
   partition without one is left out.  Otherwise all that is stored is read;
-* ``offsetsPerTask``: longer stretches are split into tasks (default 1,000,000).
+* ``offsetsPerTask``: row groups of a file go to one task up to so many messages (default
+  1,000,000); a larger row group has a task of its own.
+
+Each task opens one file and reads row groups that no other task reads, so the work grows
+with the messages stored, not with the number of stretches times all files.
 
 A stream keeps the offsets reached in its checkpoint.  Started again, with later ending
 offsets or after the folder has grown, it goes on at the next offset.
 
-Where no ending offsets are given, the last stored ones are read from the Parquet footers;
-only row groups that mix partitions need a look at two of their columns.
+Row groups are chosen by the Parquet footers.  Where no ending offsets are given, the last
+stored ones come from there too; only row groups that mix partitions need a look at two of
+their columns.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -48,11 +55,11 @@ ROWS = pa.schema(
 
 @dataclass
 class Stretch(InputPartition):
-    """Offsets of one topic partition, ``end`` excluded."""
+    """Row groups of one file, and the offsets to take of each topic partition, the end excluded."""
 
-    partition: int
-    start: int
-    end: int
+    file: ds.ParquetFileFragment
+    schema: pa.Schema
+    offsets: dict[int, tuple[int, int]]
 
 
 def _dataset(path: str) -> ds.Dataset:
@@ -61,6 +68,16 @@ def _dataset(path: str) -> ds.Dataset:
     return ds.dataset(inside, filesystem=fs, format="parquet")
 
 
+def _bounds(file: ds.ParquetFileFragment, group: int) -> tuple[tuple[int, int], tuple[int, int]] | None:
+    """The least and greatest partition and offset of a row group, if its footer tells."""
+    held = file.metadata.row_group(group)
+    columns = {c.path_in_schema: c.statistics for c in map(held.column, range(held.num_columns))}
+    partition, offset = columns["partition"], columns["offset"]
+    if partition and offset and partition.has_min_max and offset.has_min_max:
+        return (partition.min, partition.max), (offset.min, offset.max)
+    return None
+
+
 def stored_offsets(path: str) -> dict[int, tuple[int, int]]:
     """The first stored offset of each partition, and the one after its last."""
     found: dict[int, tuple[int, int]] = {}
@@ -71,11 +88,9 @@ def stored_offsets(path: str) -> dict[int, tuple[int, int]]:
 
     for file in _dataset(path).get_fragments():
         for i in range(file.metadata.num_row_groups):
-            group = file.metadata.row_group(i)
-            columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
-            partition, offset = (columns[n].statistics for n in ("partition", "offset"))
-            if partition and offset and partition.has_min_max and offset.has_min_max and partition.min == partition.max:
-                add(partition.min, offset.min, offset.max)
+            bounds = _bounds(file, i)
+            if bounds and bounds[0][0] == bounds[0][1]:
+                add(bounds[0][0], *bounds[1])
             else:
                 rows = file.subset(row_group_ids=[i]).to_table(columns=["partition", "offset"])
                 ends = rows.group_by("partition").aggregate([("offset", "min"), ("offset", "max")])
@@ -100,14 +115,39 @@ class _Reader:
         return self.end if self.end is not None else {p: end for p, (_, end) in stored_offsets(self.path).items()}
 
     def stretches(self, start: dict[int, int], end: dict[int, int]) -> list[Stretch]:
-        return [Stretch(p, a, min(a + self.step, e)) for p, e in sorted(end.items()) for a in range(start.get(p, 0), e, self.step)]
+        """The row groups that can hold wanted offsets, each in one task."""
+        wanted = {p: (start.get(p, 0), e) for p, e in end.items() if start.get(p, 0) < e}
+        if not wanted:
+            return []
+        stored, found = _dataset(self.path), []
+
+        def holds(bounds: tuple[tuple[int, int], tuple[int, int]] | None) -> bool:
+            if bounds is None:
+                return True
+            (p0, p1), (o0, o1) = bounds
+            return any(p0 <= p <= p1 and o0 < e and o1 >= a for p, (a, e) in wanted.items())
+
+        for file in stored.get_fragments():
+            task, rows = [], 0
+            for i in range(file.metadata.num_row_groups):
+                if not holds(_bounds(file, i)):
+                    continue
+                more = file.metadata.row_group(i).num_rows
+                if task and rows + more > self.step:
+                    found.append(Stretch(file.subset(row_group_ids=task), stored.schema, wanted))
+                    task, rows = [], 0
+                task.append(i)
+                rows += more
+            if task:
+                found.append(Stretch(file.subset(row_group_ids=task), stored.schema, wanted))
+        return found
 
     def read(self, stretch: Stretch | None) -> Iterator[pa.RecordBatch]:
         if stretch is None:  # what Spark asks for where there are no partitions
             return
-        at = ds.field("offset")
-        wanted = (ds.field("partition") == stretch.partition) & (at >= stretch.start) & (at < stretch.end)
-        for batch in _dataset(self.path).to_batches(columns=ROWS.names, filter=wanted):
+        partition, at = ds.field("partition"), ds.field("offset")
+        wanted = reduce(or_, [(partition == p) & (at >= a) & (at < e) for p, (a, e) in stretch.offsets.items()])
+        for batch in stretch.file.to_batches(schema=stretch.schema, columns=ROWS.names, filter=wanted):
             if batch.num_rows:
                 yield batch.cast(ROWS)
 

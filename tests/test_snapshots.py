@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.plans import catalogue_sql, incremental
-from staylens.sources.snapshots import read_stretch, stored_offsets, stream_stretch
+from staylens.sources.snapshots import TopicSnapshot, read_stretch, register, stored_offsets, stream_stretch
 from staylens.sources.topics import TOPIC_SCHEMA
 from tests.compare import assert_same, duck
 
@@ -47,6 +47,22 @@ def test_batch_keeps_to_its_offsets(spark, scratch):
     assert places(read_stretch(spark, path, {}, {})) == []
 
 
+def test_each_row_group_is_read_by_one_task(spark, scratch):
+    path = os.path.join(scratch, "t")
+    messages(spark, {0: range(300), 1: range(200)}).coalesce(1).write.parquet(path)
+    messages(spark, {0: range(300, 400)}).coalesce(1).write.mode("append").parquet(path)
+    register(spark)
+
+    def read(**offsets: str):
+        return spark.read.format(TopicSnapshot.name()).options(path=path, offsetsPerTask="10", **offsets).load()
+
+    assert read().rdd.getNumPartitions() == 2
+    assert places(read()) == expected({0: range(400), 1: range(200)})
+    late = read(startingOffsets='{"0": 350}', endingOffsets='{"0": 360}')
+    assert late.rdd.getNumPartitions() == 1
+    assert places(late) == expected({0: range(350, 360)})
+
+
 def test_stream_resumes_at_the_next_offset(spark, scratch):
     path, out, state = (os.path.join(scratch, n) for n in ("t", "out", "state"))
     messages(spark, {0: range(20), 1: range(7)}).write.parquet(path)
