guest_trips: find repeated bookings by a digest and read them once

Symptom: guest_trips wrote 499 MB of shuffle data for 2 million bookings (0.07 GB) and read the table three times.
Evidence: Half of it (244 MB) was the distinct() over whole rows, 21 text columns wide. The rest came from working out the trips twice, once for their nights and once for their hotels, each from a scan of its own, and from joining the two.
Fix: Only guest, dates, hotel and a 16-byte digest of the whole row are shuffled to drop repeats. Each stay is joined with its trip once, and one aggregation counts stays, hotels and double nights. A guest's window still sorts one row per pair of dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1050 -> 638 s, shuffle 5.07 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.69 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 4993 -> 2865 s, shuffle 31.16 -> 16.07 GB, spill 14.35 -> 0.00 GB, read 5.96 -> 4.11 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 1107 -> 738 MB; with hot keys, at 1 GB of input CPU 1014 -> 677 s, shuffle 5.05 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.68 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -120,3 +120,15 @@ def split_quarantine(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedup_rows(bookings: DataFrame) -> DataFrame:
     """Distinct booking rows over all columns (NULLs compare equal)."""
     return bookings.distinct()
+
+
+def row_digest(columns: list[str]) -> Column:
+    """Sixteen bytes that stand for all values of a row in ``columns``.
+
+    A query that must tell repeated rows from similar ones, but needs few of their columns,
+    shuffles these and the digest instead of whole rows.  A value follows its length and NULL
+    has a sign of its own, so only equal rows give equal text.  Of that text's SHA-256 digest
+    128 bits are kept; that two of a trillion different rows share them has a chance below 1e-14.
+    """
+    values = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in (F.col(x).cast("string") for x in columns)]
+    return F.unhex(F.substring(F.sha2(F.concat(*values), 256), 1, 32))

@@ -14,6 +14,7 @@ from staylens.operators.bookings import (
     classify_stays,
     dedup_rows,
     hotel_key,
+    row_digest,
     split_quarantine,
     typed_bookings as type_bookings,
     with_stay,
@@ -289,11 +290,19 @@ def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     order, so what a guest's window sorts is bounded by the calendar, not by the
     number of bookings.  ``double_nights`` are nights that two or more stays cover.
     """
+    b = inputs.bookings(spark, data_dir)
     stays = (
-        with_stay(inputs.bookings(spark, data_dir).distinct())
+        with_stay(b)
         .where("nights BETWEEN 1 AND 30")
-        .select(parse_long("user_id", trim=True).alias("user_id"), "check_in", "check_out", hotel_key().alias("hotel"))
+        .select(
+            parse_long("user_id", trim=True).alias("user_id"),
+            "check_in",
+            "check_out",
+            hotel_key().alias("hotel"),
+            row_digest(b.columns).alias("row"),
+        )
         .where("user_id IS NOT NULL")
+        .distinct()
     )
     span = ["user_id", "check_in", "check_out"]
     order = Window.partitionBy("user_id").orderBy("check_in", "check_out")
@@ -309,26 +318,27 @@ def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("starts", F.when(F.col("latest").isNull() | (F.col("check_in") > F.col("latest")), F.col("check_in")))
         .withColumn("trip_start", F.max("starts").over(order))
         .withColumn("double", F.greatest(F.lit(0), F.datediff("twice", F.greatest("check_in", "twice_before"))))
+        # A running sum: a trip's double nights are its last value less its first, however many stays share a span.
+        .withColumn("double_to", F.sum("double").over(order))
+        .withColumn("double_from", F.col("double_to") - F.col("double"))
     )
-    trip = ["user_id", "trip_start"]
-    hotels = (
-        stays.where("hotel IS NOT NULL")
-        .distinct()
-        .join(spans.select(*span, "trip_start"), span)
-        .groupBy(*trip)
-        .agg(F.count_distinct("hotel").alias("hotels"))
-    )
-    trips = spans.groupBy(*trip).agg(
-        F.max("check_out").alias("trip_end"),
-        F.sum("stays").alias("stays"),
-        F.sum("double").cast("bigint").alias("double_nights"),
+    trips = (
+        stays.join(spans.select(*span, "trip_start", "double_from", "double_to"), span)
+        .groupBy("user_id", "trip_start")
+        .agg(
+            F.max("check_out").alias("trip_end"),
+            F.count(F.lit(1)).alias("stays"),
+            F.count_distinct("hotel").alias("hotels"),
+            (F.max("double_to") - F.min("double_from")).alias("double_nights"),
+        )
     )
     nights = F.datediff("trip_end", "trip_start")
-    return trips.join(hotels, trip, "left").select(
-        *trip,
+    return trips.select(
+        "user_id",
+        "trip_start",
         "trip_end",
         "stays",
-        F.coalesce("hotels", F.lit(0)).cast("bigint").alias("hotels"),
+        "hotels",
         nights.alias("nights"),
         stay_type(nights).alias("stay_type"),
         "double_nights",
