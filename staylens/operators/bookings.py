peak_concurrent_stays: drop repeated bookings without shuffling whole rows

Symptom: peak_concurrent_stays wrote and read 325 MB of shuffle data for 2 million bookings (0.07 GB).
Evidence: 243 MB of it was the distinct() that drops repeated bookings: all 21 columns were shuffled, though four are used afterwards.
Fix: booking_dedup and dedup_rows can be told which columns are needed. Rows are still told apart by all columns, but the others travel as a 16-byte digest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 709 -> 521 s, shuffle 3.43 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 4102 -> 2787 s, shuffle 21.15 -> 7.57 GB, spill 17.58 -> 0.00 GB, read 4.11 -> 4.11 GB, longest task 63 -> 46 s, peak JVM execution memory of a task 1913 -> 872 MB; with hot keys, at 1 GB of input CPU 592 -> 587 s, shuffle 3.27 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -117,9 +117,15 @@ def split_quarantine(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def dedup_rows(bookings: DataFrame) -> DataFrame:
-    """Distinct booking rows over all columns (NULLs compare equal)."""
-    return bookings.distinct()
+def dedup_rows(bookings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct booking rows over all columns (NULLs compare equal).
+
+    ``columns`` names those that are needed of each row.  Rows are still told apart by all
+    columns, but the others are only part of a digest, so far less is shuffled.
+    """
+    if columns is None:
+        return bookings.distinct()
+    return bookings.select(*columns, row_digest(bookings.columns).alias("_row")).distinct().drop("_row")
 
 
 def row_digest(columns: list[str]) -> Column:

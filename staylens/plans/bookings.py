@@ -89,9 +89,9 @@ def duplicate_booking_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def booking_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct booking rows over all columns."""
-    return dedup_rows(inputs.bookings(spark, data_dir).select(*BOOKING_COLUMNS, "year"))
+def booking_dedup(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The distinct booking rows over all columns, or only ``columns`` of each such row."""
+    return dedup_rows(inputs.bookings(spark, data_dir).select(*BOOKING_COLUMNS, "year"), columns)
 
 
 def partition_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,8 @@ def monthly_stay_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct bookings with a hotel key and a 1-30 night stay."""
-    b = with_stay(booking_dedup(spark, data_dir)).withColumn("hotel_key", hotel_key())
+    needed = ["hotel_id", "srch_ci", "srch_co", "srch_rm_cnt"]
+    b = with_stay(booking_dedup(spark, data_dir, needed)).withColumn("hotel_key", hotel_key())
     return b.where(F.col("hotel_key").isNotNull() & F.col("nights").between(1, 30))
 
 

@@ -66,3 +66,9 @@ def test_guest_trips(spark, data_dir):
     ]
     assert plan.count("FileScan") == 1  # the stays are read and shuffled once for both uses
     assert not shuffled_columns(plan) & {"date_time", "srch_destination_id", "channel"}
+
+
+def test_busiest_night(spark, data_dir):
+    rows, plan = ran(bookings.peak_concurrent_stays(spark, data_dir))
+    assert rows == [(10, 4, date(2016, 3, 1), 3), (11, 1, date(2016, 3, 6), 1)]
+    assert not shuffled_columns(plan) & {"date_time", "srch_destination_id", "channel"}
