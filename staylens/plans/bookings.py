hotel_nightly_occupancy: add up arrivals and departures instead of shuffling nights

Symptom: With repeated bookings dropped more cheaply, hotel_nightly_occupancy still wrote and read 176 MB of shuffle data for 2 million bookings (0.07 GB), 344 MB before that.
Evidence: 78 MB were rows for single nights: each stay was expanded to all its nights before they were summed per hotel, 6.8 million rows for 2.2 million hotel-nights.
Fix: A stay now gives two rows, one for its arrival and one for its departure. They are summed per hotel and day and added up in order, at most one row per day in a hotel's window. Nights are listed after the last shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 627 -> 549 s, shuffle 3.60 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 839 -> 570 MB; at 6 GB of input CPU 3946 -> 2355 s, shuffle 21.81 -> 8.38 GB, spill 17.69 -> 0.00 GB, read 4.11 -> 4.11 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 2751 -> 470 MB; with hot keys, at 1 GB of input CPU 580 -> 537 s, shuffle 3.41 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -168,22 +168,29 @@ def _clean_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and rooms covering each hotel-night (check-in to check-out - 1).
 
-    Each stay is at most 30 nights, so the explode multiplies rows by a
-    bounded factor; counts are pre-aggregated per (hotel, check-in, nights)
-    before the explode.
+    A stay adds to its hotel's bookings and rooms on the check-in day and takes them
+    off on the check-out day.  These changes are summed per day before they are added
+    up in order, so a hotel's window holds one row per day, and nights are listed only
+    in the result.  Between two changes lie at most 30 nights, the longest stay.
     """
-    s = _clean_stays(spark, data_dir).withColumn(
-        "rooms", F.coalesce(parse_integer("srch_rm_cnt"), F.lit(1)).cast("bigint")
-    )
-    spans = s.groupBy("hotel_key", "check_in", "nights").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rooms").alias("r")
-    )
-    nights = spans.select(
-        "hotel_key", "n", "r", F.explode(F.sequence(F.lit(0), F.col("nights") - 1)).alias("k"), "check_in"
-    ).select("hotel_key", F.date_add("check_in", F.col("k")).alias("night"), "n", "r")
-    return nights.groupBy("hotel_key", "night").agg(
-        F.sum("n").cast("bigint").alias("bookings"), F.sum("r").cast("bigint").alias("rooms")
+    s = _clean_stays(spark, data_dir).withColumn("rooms", F.coalesce(parse_integer("srch_rm_cnt"), F.lit(1)).cast("bigint"))
+    arrival, departure = ("check_in", F.lit(1), "rooms"), ("check_out", F.lit(-1), -F.col("rooms"))
+    changes = (
+        s.select("hotel_key", F.stack(F.lit(2), *arrival, *departure).alias("day", "n", "r"))
+        .groupBy("hotel_key", "day")
+        .agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
     )
+    by_day = Window.partitionBy("hotel_key").orderBy("day")
+    levels = changes.select(
+        "hotel_key",
+        "day",
+        F.datediff(F.lead("day").over(by_day), "day").alias("nights"),
+        F.sum("n").over(by_day).alias("bookings"),
+        F.sum("r").over(by_day).alias("rooms"),
+    ).where("bookings > 0")
+    return levels.select(
+        "hotel_key", "day", F.explode(F.sequence(F.lit(0), F.col("nights") - 1)).alias("k"), "bookings", "rooms"
+    ).select("hotel_key", F.date_add("day", F.col("k")).alias("night"), "bookings", "rooms")
 
 
 def peak_concurrent_stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,14 @@ def test_busiest_night(spark, data_dir):
     rows, plan = ran(bookings.peak_concurrent_stays(spark, data_dir))
     assert rows == [(10, 4, date(2016, 3, 1), 3), (11, 1, date(2016, 3, 6), 1)]
     assert not shuffled_columns(plan) & {"date_time", "srch_destination_id", "channel"}
+
+
+def test_nightly_occupancy(spark, data_dir):
+    rows, plan = ran(bookings.hotel_nightly_occupancy(spark, data_dir))
+    assert rows == [
+        (10, date(2016, 3, 1), 4, 4),
+        (10, date(2016, 3, 2), 4, 0),
+        (10, date(2016, 3, 3), 3, 3),
+        (11, date(2016, 3, 6), 1, 2),
+    ]
+    assert "night" not in shuffled_columns(plan)  # no row per stay and night is moved
